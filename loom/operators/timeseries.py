@@ -27,8 +27,7 @@ def complete_days(df: DataFrame, keys: Sequence[str], ds: str, value: str,
     """
     spans = df.groupBy(*keys).agg(F.min(ds).alias("_first"), F.max(ds).alias("_last"))
     if end is None:
-        last = df.agg(F.max(ds).alias("_end"))
-        spans = spans.crossJoin(F.broadcast(last))
+        spans = spans.withColumn("_end", F.lit(df.agg(F.max(ds)).first()[0]))
     else:
         spans = spans.withColumn("_end", end)
     grid = spans.select(*keys, F.explode(F.sequence("_first", "_end")).alias(ds))
@@ -177,7 +176,7 @@ def forecast_errors(df: DataFrame, keys: Sequence[str], actual: str, forecast: s
 
 
 def _logistic_profile(t, y, k, t0):
-    g = 1.0 / (1.0 + np.exp(-np.clip(k * (t[None, :] - t0[:, None]), -700, 700)))
+    g = 1.0 / (1.0 + np.exp(-np.clip(k[:, None] * (t[None, :] - t0[:, None]), -700, 700)))
     gg = (g * g).sum(axis=1)
     L = np.where(gg > 0, (g * y[None, :]).sum(axis=1) / np.where(gg > 0, gg, 1), 0.0)
     sse = ((y[None, :] - L[:, None] * g) ** 2).sum(axis=1)

@@ -319,3 +319,29 @@ def shop_sales_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     clean.write.partitionBy("month").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean").select(
         "date", "store_id", "item_id", "item_price", "item_cnt_day", "recorded_at")
+
+
+# DuckDB statement of store_rolling_bands over a view named shop_sales.
+ROLLING_BANDS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM shop_sales),
+daily AS (
+  SELECT store_id, CAST(try_strptime(date, '%d.%m.%Y') AS DATE) AS ds, SUM(item_cnt_day) AS units
+  FROM rows WHERE try_strptime(date, '%d.%m.%Y') IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT store_id, MIN(ds) AS first_ds FROM daily GROUP BY 1),
+last AS (SELECT MAX(ds) AS last_ds FROM daily),
+grid AS (
+  SELECT s.store_id, CAST(g.ds AS DATE) AS ds
+  FROM spans s, last l, generate_series(s.first_ds, l.last_ds, INTERVAL 1 DAY) AS g(ds)),
+full_days AS (
+  SELECT g.store_id, g.ds, COALESCE(d.units, 0)::DOUBLE AS units
+  FROM grid g LEFT JOIN daily d USING (store_id, ds)),
+w AS (
+  SELECT store_id, ds, units,
+         COUNT(units) OVER win AS n, AVG(units) OVER win AS m, STDDEV_SAMP(units) OVER win AS sd
+  FROM full_days WINDOW win AS (PARTITION BY store_id ORDER BY ds ROWS 6 PRECEDING))
+SELECT store_id, ds, units,
+       CASE WHEN n = 7 THEN m END AS mean,
+       CASE WHEN n = 7 THEN m - 1.96 * sd END AS lower,
+       CASE WHEN n = 7 THEN m + 1.96 * sd END AS upper
+FROM w
+"""
