@@ -71,6 +71,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_table_stream(spark: SparkSession, root: str, name: str,
+                      files_per_trigger: int = 1) -> DataFrame:
+    """Read table ``name`` as a Structured Streaming file source with its declared schema.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as a single file streams its parent folder filtered to the file.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = p.getFileSystem(conf).getFileStatus(p).isDirectory()
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", files_per_trigger))
+    if is_dir:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 def check_panel_schema(df: DataFrame) -> None:
     types = dict(df.dtypes)
     missing = [k for k in PANEL_KEYS if types.get(k) != "string"]
