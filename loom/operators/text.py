@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from loom.operators.ordering import global_position
@@ -29,7 +30,7 @@ def clean_markup(text: str | None) -> str | None:
     return " ".join(t.split())
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def clean_markup_udf(s: pd.Series) -> pd.Series:
     return s.map(clean_markup, na_action="ignore")
 
@@ -130,7 +131,7 @@ def rouge_scores(candidate: list, reference: list) -> tuple[float, float, float]
     return out[0], out[1], out[2]
 
 
-@pandas_udf("struct<rouge1:double,rouge2:double,rougel:double>")
+@pandas_udf(T.StructType([T.StructField(n, T.DoubleType()) for n in ("rouge1", "rouge2", "rougel")]))
 def rouge_udf(cand: pd.Series, ref: pd.Series) -> pd.DataFrame:
     rows = [rouge_scores(list(c) if c is not None else [], list(r) if r is not None else [])
             for c, r in zip(cand, ref)]
