@@ -197,3 +197,12 @@ MEDIAN_PRICE_BY_YEAR_SQL = """
 SELECT year_built, COUNT(*) AS n, quantile_cont(sale_price, 0.5) AS median_price
 FROM houses WHERE sale_price IS NOT NULL GROUP BY 1
 """
+
+# DuckDB statement of house_describe for one column, formatted with the column name.
+DESCRIBE_COLUMN_SQL = """
+SELECT '{c}' AS "column", COUNT({c}) AS count, AVG({c}) AS mean,
+       CASE WHEN COUNT({c}) >= 2 THEN STDDEV_SAMP({c}) END AS sd, MIN({c})::DOUBLE AS min,
+       quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50,
+       quantile_cont({c}, 0.75) AS q75, MAX({c})::DOUBLE AS max
+FROM houses
+"""

@@ -9,7 +9,7 @@ follow passenger id order and are computed with range-bucketed positions
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -200,7 +200,9 @@ def passenger_downsample(spark: SparkSession, root: str, seed: int = SEED) -> Da
 # ---------------------------------------------------------------- classifier
 
 MODEL_NUMERIC = ["pclass", "age", "fare", "sibsp", "parch"]
-MODEL_CATEGORICAL = ["sex", "embarked", "deck"]
+MODEL_CATEGORICAL = ["sex", "embarked", "deck", "title", "sex_class"]
+# Honorifics common enough to stand alone; every other title counts as 'other'.
+TITLES = ["Mr", "Mrs", "Miss", "Master", "Mme"]
 
 
 def prepare_for_model(df: DataFrame, fitted: dict) -> DataFrame:
@@ -210,7 +212,15 @@ def prepare_for_model(df: DataFrame, fitted: dict) -> DataFrame:
               .withColumn("fare", F.coalesce("fare", F.lit(fitted["fare"])))
               .withColumn("embarked", F.coalesce("embarked", F.lit(fitted["embarked"])))
               .withColumn("deck", F.coalesce(F.substring("cabin", 1, 1), F.lit("missing")))
-              .withColumn("family", F.col("sibsp") + F.col("parch")))
+              .withColumn("family", F.col("sibsp") + F.col("parch"))
+              .withColumn("title", title_of("name"))
+              .withColumn("sex_class", F.concat_ws("_", F.col("sex"), F.col("pclass").cast("string"))))
+
+
+def title_of(name: str) -> F.Column:
+    """The honorific between the comma and the first full stop of a manifest name."""
+    t = F.trim(F.regexp_extract(F.col(name), r",\s*([^.]+)\.", 1))
+    return F.when(t.isin(*TITLES), t).otherwise(F.lit("other"))
 
 
 def survival_pipeline() -> Pipeline:
@@ -221,9 +231,9 @@ def survival_pipeline() -> Pipeline:
                         outputCols=[f"{c}_vec" for c in MODEL_CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=MODEL_NUMERIC + ["family"] +
                           [f"{c}_vec" for c in MODEL_CATEGORICAL], outputCol="features")
-    gbt = GBTClassifier(labelCol="survived", featuresCol="features", maxIter=60, maxDepth=3,
-                        stepSize=0.1, seed=SEED)
-    return Pipeline(stages=[idx, ohe, vec, gbt])
+    lr = LogisticRegression(labelCol="survived", featuresCol="features", regParam=0.01,
+                            standardization=True)
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def survival_classifier_job(spark: SparkSession, root: str, test_size: float = 0.3,
@@ -232,7 +242,7 @@ def survival_classifier_job(spark: SparkSession, root: str, test_size: float = 0
 
     Steps: validate the input schema, drop repeated rows, hold out the last
     30% of labelled ids, fit imputation values and levels on train only, fit a
-    boosted-tree pipeline, write holdout metrics (accuracy, AUC, precision,
+    regularised logistic-regression pipeline, write holdout metrics (accuracy, AUC, precision,
     recall, F1), persist the fitted values and model, write predictions.
     """
     out = out or output_dir(spark, "survival_classifier_job")
@@ -274,3 +284,20 @@ WITH p AS (SELECT DISTINCT ON (passenger_id) * FROM passengers WHERE survived IS
 g AS (SELECT survived, COUNT(*) AS n FROM p GROUP BY 1)
 SELECT survived, n, 100.0 * n / SUM(n) OVER () AS pct FROM g
 """
+
+
+# DuckDB statement of missing_age_effect over a view named passengers.
+MISSING_AGE_SQL = """
+WITH p AS (SELECT DISTINCT ON (passenger_id) * FROM passengers WHERE survived IS NOT NULL)
+SELECT age IS NULL AS age_missing, COUNT(*) AS n, SUM(survived)::BIGINT AS survived_n,
+       SUM(survived) / COUNT(*) AS rate
+FROM p GROUP BY 1
+"""
+
+# DuckDB statement of survival_by_class_sex over a view named passengers.
+CLASS_SEX_SQL = """
+WITH p AS (SELECT DISTINCT ON (passenger_id) pclass, lower(trim(sex)) AS sex, survived
+           FROM passengers WHERE survived IS NOT NULL),
+g AS (SELECT pclass, sex, survived, COUNT(*) AS n FROM p GROUP BY ALL)
+SELECT pclass, sex, survived, n, 100.0 * n / SUM(n) OVER (PARTITION BY pclass, sex) AS pct FROM g
+"""
