@@ -229,3 +229,262 @@ def collaborative_recommendations(spark: SparkSession, root: str, k: int = 5,
     return (flat.join(users.withColumn("uid", F.col("uid").cast("int")), "uid")
                 .join(films.withColumn("iid", F.col("iid").cast("int")), "iid")
                 .select("user_id", "rank", "movie_id", "score"))
+
+
+# Reference statement (DuckDB dialect) for the genre-profile recommendations.
+CONTENT_RECOMMENDATIONS_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id, rating, timestamp FROM ratings),
+cur AS (
+  SELECT user_id, movie_id, rating, timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                 ORDER BY timestamp DESC, rating DESC) AS rn FROM r)
+  WHERE rn = 1),
+pos AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp, movie_id) AS p,
+         count(*) OVER (PARTITION BY user_id) AS n FROM cur),
+part AS (SELECT *, p <= greatest(floor(0.8 * n), 1) AS is_hist FROM pos),
+years AS (
+  SELECT movie_id, genres,
+         CASE WHEN regexp_matches(trim(title), '^(.*)\\((\\d{4})\\)$')
+              THEN CAST(regexp_extract(trim(title), '^(.*)\\((\\d{4})\\)$', 2) AS INTEGER) END AS year
+  FROM movies),
+feat AS (
+  SELECT DISTINCT movie_id, f FROM (
+    SELECT movie_id, trim(unnest(string_split(coalesce(genres, ''), '|'))) AS f FROM years)
+  WHERE f <> '' AND f <> '(no genres listed)'
+  UNION
+  SELECT movie_id, chr(0) || 'old' FROM years WHERE year < 2000),
+prof AS (
+  SELECT h.user_id, f.f, sum(h.rating) AS w
+  FROM part h JOIN feat f USING (movie_id) WHERE h.is_hist GROUP BY ALL),
+norm AS (SELECT user_id, sqrt(sum(w * w)) AS nw FROM prof GROUP BY ALL),
+users AS (SELECT DISTINCT user_id FROM part),
+scored AS (
+  SELECT u.user_id, m.movie_id,
+         round(coalesce(sum(p.w / nullif(nm.nw, 0)), 0.0), 12) AS score
+  FROM users u CROSS JOIN movies m
+  LEFT JOIN feat f ON f.movie_id = m.movie_id
+  LEFT JOIN prof p ON p.user_id = u.user_id AND p.f = f.f
+  LEFT JOIN norm nm ON nm.user_id = u.user_id
+  GROUP BY ALL),
+unseen AS (
+  SELECT s.* FROM scored s
+  WHERE NOT EXISTS (SELECT 1 FROM part h WHERE h.is_hist AND h.user_id = s.user_id
+                                           AND h.movie_id = s.movie_id)),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id
+                                    ORDER BY score DESC, movie_id) AS INTEGER) AS rank
+  FROM unseen)
+SELECT k.user_id, k.rank, k.movie_id, k.score,
+       EXISTS (SELECT 1 FROM part h WHERE NOT h.is_hist AND h.user_id = k.user_id
+                                      AND h.movie_id = k.movie_id) AS hit
+FROM ranked k WHERE k.rank <= 5
+"""
+
+
+def history_future(cur: DataFrame, history_share: float = 0.8) -> DataFrame:
+    """Mark each user's first floor(share * n) ratings by time, then film id, as history.
+
+    Every user keeps at least one history rating.  Positions come from a
+    range-partitioned ordering, so a very active user is spread over many tasks.
+    """
+    pos = global_position(cur, ["timestamp", "movie_id"], keys=["user_id"], name="_p")
+    n = cur.groupBy("user_id").agg(F.count("*").alias("_n"))
+    cut = F.greatest(F.floor(F.col("_n") * F.lit(history_share)), F.lit(1))
+    return pos.join(n, "user_id").withColumn("history", F.col("_p") < cut).drop("_p", "_n")
+
+
+def film_signatures(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group films by their feature set: distinct genre tags plus the old-film flag.
+
+    Returns (films, signatures): films has (movie_id, sig_id, sig_rank) with
+    sig_rank the 1-based position of the film id within its signature;
+    signatures has (sig_id, tags, old, films).  Films with equal features
+    score equally for every user, so scoring works on signatures.
+    """
+    f = catalog.select("movie_id", F.array_sort(F.array_distinct("genres")).alias("tags"),
+                       F.coalesce(F.col("old"), F.lit(False)).alias("old"))
+    f = f.withColumn("_key", F.to_json(F.struct("tags", "old")))
+    codes = global_position(f.select("_key").distinct(), ["_key"], name="sig_id")
+    films = f.join(codes, "_key")
+    ranked = global_position(films, ["movie_id"], keys=["sig_id"], name="_r")
+    film_rows = ranked.select("movie_id", F.col("sig_id").cast("long"),
+                              (F.col("_r") + 1).cast("long").alias("sig_rank"))
+    sigs = films.groupBy("sig_id").agg(F.first("tags").alias("tags"), F.first("old").alias("old"),
+                                       F.count("*").alias("films"))
+    return film_rows, sigs
+
+
+def _signature_chunks(sigs: DataFrame, max_entries: int) -> tuple[list[str], list[list]]:
+    """Collect the signature table in chunks of at most ``max_entries`` feature entries.
+
+    The signature table is bounded by the number of distinct genre
+    combinations, not by the ratings; its size is counted before any of it
+    reaches the driver, and scoring runs once per chunk when it is large.
+    """
+    entries = sigs.select(F.sum(F.size("tags") + F.col("old").cast("int") + 1)).first()[0] or 0
+    n_chunks = max(1, -(-int(entries) // max_entries))
+    tags = sorted(r[0] for r in sigs.select(F.explode("tags")).distinct().collect())
+    chunks = []
+    for c in range(n_chunks):
+        part = sigs.filter(F.pmod(F.col("sig_id"), F.lit(n_chunks)) == c) \
+                   .select("sig_id", "tags", "old", "films").collect()
+        chunks.append([(int(r[0]), list(r[1]), bool(r[2]), int(r[3])) for r in part])
+    return tags, chunks
+
+
+def _signature_scorer(tags: list[str], chunk: list, k: int):
+    """An Arrow-batched function scoring users against one chunk of signatures.
+
+    Scores are rounded to 12 decimals so that films tied in exact arithmetic
+    stay tied whatever order the feature weights were summed in.
+
+    Input rows: user_id, profile (feature index, weight) pairs and history
+    counts per signature.  Output rows: the signatures that can hold one of
+    the user's top k unseen films, with their score and how many of their
+    films (in id order) must be looked at.
+    """
+    import numpy as np
+    import pandas as pd
+
+    index = {t: i for i, t in enumerate(tags)}
+    n_feat = len(tags) + 1
+    sig_ids = np.array([c[0] for c in chunk], dtype=np.int64)
+    sizes = np.array([c[3] for c in chunk], dtype=np.int64)
+    flat, starts = [], []
+    for _, sig_tags, old, _ in chunk:
+        starts.append(len(flat))
+        flat.extend(index[t] for t in sig_tags)
+        if old:
+            flat.append(len(tags))
+        flat.append(n_feat)             # a zero column, so every signature has an entry
+    flat = np.array(flat, dtype=np.int64)
+    starts = np.array(starts, dtype=np.int64)
+    where = {s: i for i, s in enumerate(sig_ids.tolist())}
+    batch = max(1, 4_000_000 // max(len(flat), 1))
+
+    def score(frames):
+        for pdf in frames:
+            for lo in range(0, len(pdf), batch):
+                part = pdf.iloc[lo:lo + batch]
+                prof = np.zeros((len(part), n_feat + 1))
+                for i, feats in enumerate(part["profile"]):
+                    for e in feats:
+                        prof[i, e["fi"]] = e["w"]
+                scores = np.add.reduceat(prof[:, flat], starts, axis=1) if len(flat) else \
+                    np.zeros((len(part), 0))
+                out = []
+                for i, (uid, seen) in enumerate(zip(part["user_id"], part["seen"])):
+                    h = np.zeros(len(sig_ids), dtype=np.int64)
+                    for e in seen:
+                        j = where.get(e["sig_id"])
+                        if j is not None:
+                            h[j] = e["h"]
+                    s = np.round(scores[i], 12)
+                    order = np.argsort(-s, kind="stable")
+                    ss, unseen = s[order], (sizes - h)[order]
+                    new_group = np.r_[True, ss[1:] != ss[:-1]]
+                    group = np.cumsum(new_group) - 1
+                    before = np.r_[0, np.cumsum(unseen)][np.flatnonzero(new_group)][group]
+                    keep = (before < k) & (unseen > 0)
+                    sel = order[keep]
+                    if len(sel):
+                        out.append(pd.DataFrame({"user_id": uid, "sig_id": sig_ids[sel],
+                                                 "score": s[sel], "need": k + h[sel]}))
+                if out:
+                    yield pd.concat(out, ignore_index=True)
+    return score
+
+
+def content_recommendations(spark: SparkSession, root: str, k: int = 5,
+                            history_share: float = 0.8,
+                            max_entries: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
+    """Top k unseen films per user from normalised genre profiles of their history.
+
+    Returns (recommendations, split) where split is the current rating per user
+    and film with its history flag.  The expensive part, scoring every user
+    against every film, runs on distinct film signatures inside an
+    Arrow-batched function; only signatures that can reach the top k are
+    expanded back to films by an equi-join on (signature, position).
+    """
+    split = history_future(latest_ratings(distinct_ratings(spark, root)), history_share)
+    films, sigs = film_signatures(parse_catalog(read_table(spark, root, "movies")))
+    tags, chunks = _signature_chunks(sigs, max_entries)
+    feat_index = spark.createDataFrame([(t, i) for i, t in enumerate(tags)] or [("", 0)],
+                                       "tag string, fi int")
+    hist = split.filter("history").join(films, "movie_id")
+    seen = hist.groupBy("user_id", "sig_id").agg(F.count("*").alias("h"),
+                                                 F.sum("rating").alias("r"))
+    sig_feats = sigs.select("sig_id", F.explode("tags").alias("tag")).join(
+        F.broadcast(feat_index), "tag").select("sig_id", "fi")
+    sig_feats = sig_feats.unionByName(
+        sigs.filter("old").select("sig_id", F.lit(len(tags)).alias("fi")))
+    prof = (seen.join(sig_feats, "sig_id").groupBy("user_id", "fi")
+                .agg(F.sum("r").alias("w")))
+    norm = F.sqrt(F.aggregate(F.col("_p"), F.lit(0.0), lambda a, e: a + e["w"] * e["w"]))
+    prof = (prof.groupBy("user_id").agg(F.collect_list(F.struct("fi", "w")).alias("_p"))
+                .withColumn("profile", F.transform(
+                    "_p", lambda e: F.struct(e["fi"].alias("fi"),
+                                             F.when(norm > 0, e["w"] / norm).otherwise(0.0)
+                                             .alias("w"))))
+                .drop("_p"))
+    users = (seen.groupBy("user_id").agg(F.collect_list(F.struct(
+        F.col("sig_id").cast("long").alias("sig_id"), F.col("h").cast("long").alias("h")))
+        .alias("seen"))
+        .join(prof, "user_id", "left"))
+    all_users = split.select("user_id").distinct()
+    users = all_users.join(users, "user_id", "left").select(
+        "user_id", F.coalesce("seen", F.array().cast("array<struct<sig_id:long,h:long>>"))
+        .alias("seen"), "profile")
+    users = users.withColumn("profile", F.coalesce(
+        "profile", F.array().cast("array<struct<fi:int,w:double>>")))
+    schema = "user_id long, sig_id long, score double, need long"
+    cand = None
+    for chunk in chunks:
+        part = users.mapInPandas(_signature_scorer(tags, chunk, k), schema)
+        cand = part if cand is None else cand.unionByName(part)
+    picks = cand.select("user_id", "sig_id", "score",
+                        F.explode(F.sequence(F.lit(1).cast("long"), "need")).alias("sig_rank"))
+    films_out = picks.join(films, ["sig_id", "sig_rank"])
+    unseen = films_out.join(split.filter("history").select("user_id", "movie_id"),
+                            ["user_id", "movie_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "movie_id")
+    top = unseen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    future = split.filter(~F.col("history")).select("user_id", "movie_id",
+                                                    F.lit(True).alias("_f"))
+    recs = top.join(future, ["user_id", "movie_id"], "left").select(
+        "user_id", F.col("rank").cast("int"), "movie_id", "score",
+        F.coalesce("_f", F.lit(False)).alias("hit"))
+    return recs, split
+
+
+def ranking_metrics(recs: DataFrame, split: DataFrame, k: int = 5) -> DataFrame:
+    """Per-user precision, recall, hit flag and NDCG of the top k against later ratings."""
+    fut = split.groupBy("user_id").agg(F.sum((~F.col("history")).cast("int")).alias("future"))
+    got = recs.groupBy("user_id").agg(
+        F.sum(F.col("hit").cast("int")).alias("hits"),
+        F.sum(F.when(F.col("hit"), 1.0 / F.log2(F.col("rank") + 1)).otherwise(0.0)).alias("_dcg"))
+    ideal = F.aggregate(F.sequence(F.lit(1), F.least(F.col("future"), F.lit(k))), F.lit(0.0),
+                        lambda a, i: a + 1.0 / F.log2(i + 1))
+    m = fut.join(got, "user_id", "left").fillna({"hits": 0, "_dcg": 0.0})
+    return m.select(
+        "user_id", "future", "hits",
+        (F.col("hits") / F.lit(float(k))).alias("precision_at_k"),
+        F.when(F.col("future") > 0, F.col("hits") / F.col("future")).alias("recall_at_k"),
+        (F.col("hits") > 0).alias("any_hit"),
+        F.when(F.col("future") > 0, F.col("_dcg") / ideal).alias("ndcg_at_k"))
+
+
+def movie_recommendation_job(spark: SparkSession, root: str, out: str | None = None,
+                             k: int = 5) -> DataFrame:
+    """Genre-profile recommendations of unseen films, scored against later ratings.
+
+    Writes the recommendations and per-user ranking metrics at k, and returns
+    the recommendations as written.
+    """
+    out = out or output_dir(spark, "movie_recommendation_job")
+    recs, split = content_recommendations(spark, root, k)
+    recs.write.parquet(f"{out}/recommendations")
+    written = spark.read.parquet(f"{out}/recommendations")
+    ranking_metrics(written, split, k).write.parquet(f"{out}/metrics")
+    return written

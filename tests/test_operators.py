@@ -58,6 +58,24 @@ def test_global_position_equals_a_sort(spark):
     assert all(g[i] == p for i, p in zip(want["id"], want["p"]))
 
 
+def test_global_position_follows_desc_nulls_and_nan(spark):
+    # Odd rows: nulls, NaN, repeated values and a hot key, ordered several ways.
+    random.seed(3)
+    vals = [None, float("nan"), 0.5, 0.5, 2.0, -1.0]
+    rows = [("h" if i % 3 else random.choice("ab"), random.choice(vals),
+             random.choice(["p", "q", None]), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, v double, t string, id int")
+    orders = [[F.col("v").desc(), "id"], ["v", F.col("id").desc()],
+              [F.col("t").desc_nulls_first(), F.col("v").asc_nulls_last(), "id"]]
+    for order in orders:
+        got = ordering.global_position(df, order, keys=["g"], name="p", buckets=5)
+        want = {}
+        for g in "abh":
+            ids = [r["id"] for r in df.filter(F.col("g") == g).orderBy(*order).collect()]
+            want.update({i: p for p, i in enumerate(ids)})
+        assert {r["id"]: r["p"] for r in got.collect()} == want
+
+
 def test_head_split_takes_the_last_ceil_share(spark):
     df = spark.range(10).withColumnRenamed("id", "k")
     s = ordering.head_split(df, ["k"], 0.3)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from loom.plans import (documents, houses, passengers, store_sales, stores, trading)
+from loom.plans import (documents, houses, movies, passengers, store_sales, stores,
+                        trading)
 
-TABLES = ["passengers", "houses", "shop_sales", "stores"]
+TABLES = ["passengers", "houses", "shop_sales", "stores", "movies", "ratings"]
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +142,14 @@ def test_ledgers_run_on_odd_rows(spark):
     odd = data_root("0.01").replace("sf0.01", "odd")
     assert trading.trading_ledger_job(spark, odd).count() > 0
     assert trading.cash_ledger(spark, odd).count() > 0
+
+
+@pytest.mark.parametrize("where", ["0.01", "odd"])
+def test_genre_profile_recommendations_match_sql(spark, where):
+    import os
+    folder = data_root(where) if where != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duckdb.connect()
+    for t in ["movies", "ratings"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    recs, _ = movies.content_recommendations(spark, folder)
+    same(recs, con.execute(movies.CONTENT_RECOMMENDATIONS_SQL).df(), ["user_id", "rank"])
