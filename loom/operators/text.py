@@ -136,3 +136,88 @@ def rouge_udf(cand: pd.Series, ref: pd.Series) -> pd.DataFrame:
     rows = [rouge_scores(list(c) if c is not None else [], list(r) if r is not None else [])
             for c, r in zip(cand, ref)]
     return pd.DataFrame(rows, columns=["rouge1", "rouge2", "rougel"])
+
+
+def _block_top_k(k: int, dense_share: float = 0.02):
+    """Pandas function: exact top-k cosine partners between two blocks of unit vectors.
+
+    A group holds the postings of block ``lo`` and block ``hi`` (the same
+    block when they are equal).  Scores of every cross pair are accumulated
+    in a dense block-by-block matrix: terms present in many documents of
+    both blocks by one matrix product, the rest by a merge on term.  Only each
+    document's best k partners leave the task.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
+        a = pdf[pdf["_blk"] == lo]
+        b = a if lo == hi else pdf[pdf["_blk"] == hi]
+        ida, ia = np.unique(a["doc"].to_numpy(), return_inverse=True)
+        idb, ib = np.unique(b["doc"].to_numpy(), return_inverse=True)
+        scores = np.zeros((len(ida), len(idb)))
+        ta, tb = a["term"].to_numpy(), b["term"].to_numpy()
+        wa, wb = a["w"].to_numpy(), b["w"].to_numpy()
+        terms, dfa = np.unique(ta, return_counts=True)
+        dfb = pd.Series(tb).value_counts()
+        both = dfb.reindex(terms).fillna(0).to_numpy()
+        dense_terms = terms[(dfa * both) > dense_share * len(ida) * len(idb)]
+        if len(dense_terms):
+            col = {t: j for j, t in enumerate(dense_terms)}
+            ma, mb = np.isin(ta, dense_terms), np.isin(tb, dense_terms)
+            da = np.zeros((len(ida), len(dense_terms)))
+            db = np.zeros((len(idb), len(dense_terms)))
+            da[ia[ma], [col[t] for t in ta[ma]]] = wa[ma]
+            db[ib[mb], [col[t] for t in tb[mb]]] = wb[mb]
+            scores += da @ db.T
+        sa = pd.DataFrame({"t": ta, "i": ia, "w": wa})
+        sb = pd.DataFrame({"t": tb, "j": ib, "v": wb})
+        sa = sa[~np.isin(ta, dense_terms)]
+        sb = sb[~np.isin(tb, dense_terms)]
+        m = sa.merge(sb, on="t")
+        np.add.at(scores, (m["i"].to_numpy(), m["j"].to_numpy()),
+                  (m["w"] * m["v"]).to_numpy())
+        scores = np.round(scores, 12)
+        out = []
+        for left, right, s in ((ida, idb, scores), (idb, ida, scores.T)):
+            if lo == hi and left is idb:
+                break
+            for r, doc in enumerate(left):
+                row = s[r]
+                cand = np.flatnonzero((row > 0) & (right != doc))
+                if not len(cand):
+                    continue
+                order = np.lexsort((right[cand], -row[cand]))[:k]
+                pick = cand[order]
+                out.append(pd.DataFrame({"doc": doc, "other": right[pick], "cosine": row[pick]}))
+        if not out:
+            return pd.DataFrame({"doc": pd.Series(dtype="int64"),
+                                 "other": pd.Series(dtype="int64"),
+                                 "cosine": pd.Series(dtype="float64")})
+        return pd.concat(out, ignore_index=True)
+    return run
+
+
+def cosine_top_k(postings: DataFrame, key: str, term: str, weight: str, k: int = 5,
+                 docs_per_block: int = 2000) -> DataFrame:
+    """Each document's k most similar other documents by cosine of unit vectors.
+
+    Exact: documents are hashed into blocks of about ``docs_per_block``, and
+    every pair of blocks is scored in one task (postings of a block are
+    replicated once per block, so shuffle volume is blocks x postings and
+    task memory is bounded by two blocks).  Partners with cosine 0 are left
+    out; ties go to the lower partner key.  Returns (key, rank, other_id, cosine).
+    """
+    p = postings.select(F.col(key).alias("doc"), F.col(term).alias("term"),
+                        F.col(weight).cast("double").alias("w"))
+    n_docs = p.select("doc").distinct().count()
+    blocks = max(1, -(-n_docs // docs_per_block))
+    p = p.withColumn("_blk", F.pmod(F.xxhash64("doc"), F.lit(blocks)))
+    p = p.withColumn("_j", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)
+                                                .cast("long"))))
+    p = p.select("doc", "term", "w", "_blk", F.least("_blk", "_j").alias("_lo"),
+                 F.greatest("_blk", "_j").alias("_hi"))
+    part = p.groupBy("_lo", "_hi").applyInPandas(_block_top_k(k),
+                                                 "doc long, other long, cosine double")
+    w = Window.partitionBy("doc").orderBy(F.col("cosine").desc(), "other")
+    top = part.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.select(F.col("doc").alias(key), F.col("rank").cast("int"),
+                      F.col("other").alias("other_id"), "cosine")

@@ -117,6 +117,37 @@ def article_tfidf(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(f"{out}/postings")
 
 
+# Reference statement (DuckDB dialect): five nearest articles by TF-IDF cosine.
+SIMILAR_ARTICLES_SQL = """
+WITH a AS (
+  SELECT article_id, trim(regexp_replace(nfc_normalize(regexp_replace(text, '<[^>]*>', '', 'g')),
+                                         '\\s+', ' ', 'g')) AS t
+  FROM (SELECT DISTINCT ON (article_id) article_id, text FROM articles)),
+c AS (SELECT article_id, t FROM a WHERE t IS NOT NULL AND t <> ''),
+n AS (SELECT count(*) AS n FROM c),
+tok AS (SELECT article_id, unnest(regexp_extract_all(lower(t), '[\\p{L}\\p{N}]{2,}')) AS term
+        FROM c),
+tf AS (SELECT article_id, term, count(*) AS tf FROM tok GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY ALL),
+w AS (SELECT article_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS w FROM tf JOIN df USING (term), n),
+u AS (SELECT article_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY article_id)) AS w FROM w),
+pairs AS (
+  SELECT x.article_id, y.article_id AS other_id, round(sum(x.w * y.w), 12) AS cosine
+  FROM u x JOIN u y ON x.term = y.term AND x.article_id <> y.article_id
+  GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY article_id
+                                        ORDER BY cosine DESC, other_id) AS INTEGER) AS rank
+      FROM pairs WHERE cosine > 0)
+SELECT article_id, rank, other_id, cosine FROM r WHERE rank <= 5
+"""
+
+
+def similar_articles(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k most similar other articles per article by cosine of TF-IDF rows."""
+    post, _ = tfidf_postings(spark, root)
+    return tx.cosine_top_k(post, "article_id", "term_id", "weight", k)
+
+
 def article_sequences(spark: SparkSession, root: str, top: int = 10000, maxlen: int = 400,
                       out: str | None = None) -> DataFrame:
     """Integer sequences by frequency rank (ids below ``top``), cut and zero-padded to maxlen."""

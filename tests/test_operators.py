@@ -206,3 +206,31 @@ def test_logistic_fit_recovers_a_planted_curve():
     assert sse < 1e-3
     assert (L, k, t0) == (pytest.approx(500, rel=1e-3), pytest.approx(0.05, rel=1e-3),
                           pytest.approx(90, rel=1e-3))
+
+
+def test_blocked_cosine_top_k_equals_brute_force(spark):
+    random.seed(5)
+    docs = {d: {t: random.randint(1, 4) for t in random.sample(range(30), random.randint(1, 6))}
+            for d in range(60)}
+    docs[60] = {99: 1}          # shares no term with anyone
+    docs[61] = dict(docs[3])    # an exact duplicate ties with document 3
+    rows = []
+    for d, v in docs.items():
+        n = math.sqrt(sum(x * x for x in v.values()))
+        rows += [(d, t, x / n) for t, x in v.items()]
+    post = spark.createDataFrame(rows, "doc long, term long, w double")
+    got = {(r["doc"], r["rank"]): (r["other_id"], r["cosine"])
+           for r in text.cosine_top_k(post, "doc", "term", "w", k=3, docs_per_block=7).collect()}
+    want = {}
+    unit = {d: {t: x for dd, t, x in rows if dd == d} for d in docs}
+    for d in docs:
+        sims = []
+        for e in docs:
+            if e != d:
+                c = round(sum(x * unit[e].get(t, 0.0) for t, x in unit[d].items()), 12)
+                if c > 0:
+                    sims.append((-c, e))
+        for r, (c, e) in enumerate(sorted(sims)[:3], start=1):
+            want[(d, r)] = (e, -c)
+    assert got.keys() == want.keys()
+    assert all(got[x][0] == want[x][0] and got[x][1] == pytest.approx(want[x][1]) for x in want)

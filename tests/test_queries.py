@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from loom.plans import (documents, houses, movies, passengers, store_sales, stores,
-                        trading)
+from loom.plans import (articles, documents, houses, movies, passengers, store_sales,
+                        stores, trading)
 
-TABLES = ["passengers", "houses", "shop_sales", "stores", "movies", "ratings"]
+TABLES = ["passengers", "houses", "shop_sales", "stores", "movies", "ratings", "articles"]
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +153,8 @@ def test_genre_profile_recommendations_match_sql(spark, where):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     recs, _ = movies.content_recommendations(spark, folder)
     same(recs, con.execute(movies.CONTENT_RECOMMENDATIONS_SQL).df(), ["user_id", "rank"])
+
+
+def test_similar_articles_match_sql(spark, root, duck):
+    same(articles.similar_articles(spark, root), duck.execute(articles.SIMILAR_ARTICLES_SQL).df(),
+         ["article_id", "rank"])
