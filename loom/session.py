@@ -45,3 +45,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over at least every core of the cluster.
+
+    Used before CPU-heavy group functions (one model fit per series): their
+    input is small in bytes, so adaptive execution would merge its shuffle
+    blocks into a few tasks and fit thousands of series in one Python worker.
+    A repartition to an explicit count is never merged; the count is one
+    more than the shuffle partitions so that it cannot equal (and be folded
+    into) an upstream exchange on the same keys.  The following
+    ``groupBy(keys)`` reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
+    return df.repartition(n, *keys)
