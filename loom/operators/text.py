@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from loom.operators.ordering import global_position
+from loom.session import spread_by
 
 _HTML = re.compile(r"<[^>]*>")
 
@@ -215,7 +216,7 @@ def cosine_top_k(postings: DataFrame, key: str, term: str, weight: str, k: int =
                                                 .cast("long"))))
     p = p.select("doc", "term", "w", "_blk", F.least("_blk", "_j").alias("_lo"),
                  F.greatest("_blk", "_j").alias("_hi"))
-    part = p.groupBy("_lo", "_hi").applyInPandas(_block_top_k(k),
+    part = spread_by(p, "_lo", "_hi").groupBy("_lo", "_hi").applyInPandas(_block_top_k(k),
                                                  "doc long, other long, cosine double")
     w = Window.partitionBy("doc").orderBy(F.col("cosine").desc(), "other")
     top = part.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

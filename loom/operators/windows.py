@@ -127,3 +127,43 @@ def lagged(df: DataFrame, keys: Sequence[str], order: str, value: str,
 
 def pct_change(value: Column, previous: Column) -> Column:
     return F.try_divide(value, previous) - F.lit(1.0)
+
+
+def support_resistance(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                       window: int = 30) -> DataFrame:
+    """Support and resistance levels from extrema of the rolling mean of ``value``.
+
+    At each strict local maximum (minimum) of the trailing ``window``-row mean,
+    the highest (lowest) value within ``window`` rows either side marks a
+    resistance (support) point; the levels carry the last marked point
+    forward.  Extrema closer than ``window`` rows to either end are skipped.
+    Adds rolling_mean, is_max, is_min, resistance and support.
+    """
+    w = _w(keys, order)
+    pos = F.row_number().over(w)
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    trail = w.rowsBetween(-(window - 1), 0)
+    x = (df.withColumn("_p", pos).withColumn("_n", n)
+           .withColumn("rolling_mean", F.when(F.count(value).over(trail) == window,
+                                              F.avg(value).over(trail))))
+    prev, nxt = F.lag("rolling_mean").over(w), F.lead("rolling_mean").over(w)
+    inner = (F.col("_p") > window) & (F.col("_p") <= F.col("_n") - window)
+    around = w.rowsBetween(-window, window - 1)
+    x = (x.withColumn("_top", F.when(inner & (F.col("rolling_mean") > prev)
+                                     & (F.col("rolling_mean") > nxt),
+                                     F.max(F.struct(F.col(value).alias("v"), (-F.col("_p")).alias("q"))).over(around)))
+           .withColumn("_bot", F.when(inner & (F.col("rolling_mean") < prev)
+                                      & (F.col("rolling_mean") < nxt),
+                                      F.min(F.struct(F.col(value).alias("v"), F.col("_p").alias("q"))).over(around))))
+    tops = x.filter(F.col("_top").isNotNull()).select(
+        *keys, (-F.col("_top.q")).alias("_p")).distinct().withColumn("is_max", F.lit(True))
+    bots = x.filter(F.col("_bot").isNotNull()).select(
+        *keys, F.col("_bot.q").alias("_p")).distinct().withColumn("is_min", F.lit(True))
+    x = (x.drop("_top", "_bot").join(tops, [*keys, "_p"], "left").join(bots, [*keys, "_p"], "left")
+          .fillna({"is_max": False, "is_min": False}))
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    return (x.withColumn("resistance", F.last(F.when(F.col("is_max"), F.col(value)),
+                                              ignorenulls=True).over(upto))
+             .withColumn("support", F.last(F.when(F.col("is_min"), F.col(value)),
+                                           ignorenulls=True).over(upto))
+             .drop("_p", "_n"))

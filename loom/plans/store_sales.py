@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from loom.functions.columns import parse_date
 from loom.operators import timeseries as ts
 from loom.operators import windows as win
-from loom.session import output_dir
+from loom.session import output_dir, spread_by
 from loom.sources.tables import read_table
 
 DATE_FMT = "dd.MM.yyyy"
@@ -218,7 +218,7 @@ def store_logistic_curve_fit(spark: SparkSession, root: str) -> DataFrame:
     d = daily_store_units(spark, root)
     run = Window.partitionBy(*KEYS).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     cum = d.withColumn("cum", F.sum("units").over(run)).select("store_id", "t", "cum")
-    return cum.groupBy(*KEYS).applyInPandas(_fit_curve, _CURVE_SCHEMA)
+    return spread_by(cum, *KEYS).groupBy(*KEYS).applyInPandas(_fit_curve, _CURVE_SCHEMA)
 
 
 def weekday_yearly_forecast(d: DataFrame, cutoff: DataFrame, horizon: int,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loom.functions.columns import parse_date
+from loom.operators import windows as win
 from loom.session import output_dir
 from loom.sources.tables import read_table
 
@@ -271,3 +272,17 @@ def episode_stats(spark: SparkSession, root: str, last_step: int = 250) -> DataF
                     F.min("total").over(w).alias("min_total"),
                     F.max("total").over(w).alias("max_total"),
                     F.sum(F.col("completed").cast("long")).over(w).alias("completions"))
+
+
+def bar_support_resistance(spark: SparkSession, root: str, window: int = 30) -> DataFrame:
+    """Support and resistance of each symbol from extrema of its 30-day rolling close.
+
+    One bar per symbol and day (a repeated day keeps its highest-volume bar);
+    windows run per symbol in date order.
+    """
+    b = valid_bars(spark, root)
+    one = b.groupBy("symbol", "date").agg(F.max(F.struct("volume", "close")).alias("_b"))
+    one = one.select("symbol", "date", F.col("_b.close").alias("close"))
+    lv = win.support_resistance(one, ["symbol"], "date", "close", window)
+    return lv.select("symbol", "date", "close", "rolling_mean", "is_max", "is_min",
+                     "resistance", "support")

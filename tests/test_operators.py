@@ -234,3 +234,31 @@ def test_blocked_cosine_top_k_equals_brute_force(spark):
             want[(d, r)] = (e, -c)
     assert got.keys() == want.keys()
     assert all(got[x][0] == want[x][0] and got[x][1] == pytest.approx(want[x][1]) for x in want)
+
+
+def test_support_resistance_equals_a_loop(spark):
+    random.seed(7)
+    vals = [10 + 5 * math.sin(i / 6) + random.random() for i in range(120)]
+    w = 5
+    rows = [("s", i, v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    got = windows.support_resistance(df, ["k"], "t", "v", w).orderBy("t").collect()
+    n = len(vals)
+    rm = [sum(vals[i - w + 1:i + 1]) / w if i >= w - 1 else None for i in range(n)]
+    tops, bots = set(), set()
+    for i in range(1, n - 1):
+        p = i + 1
+        if not (p > w and p <= n - w) or None in (rm[i - 1], rm[i], rm[i + 1]):
+            continue
+        lo, hi = max(0, i - w), min(n, i + w)
+        seg = vals[lo:hi]
+        if rm[i] > rm[i - 1] and rm[i] > rm[i + 1]:
+            tops.add(lo + seg.index(max(seg)))
+        if rm[i] < rm[i - 1] and rm[i] < rm[i + 1]:
+            bots.add(lo + seg.index(min(seg)))
+    res = sup = None
+    for i, r in enumerate(got):
+        res = vals[i] if i in tops else res
+        sup = vals[i] if i in bots else sup
+        assert (r["is_max"], r["is_min"]) == (i in tops, i in bots)
+        assert r["resistance"] == res and r["support"] == sup
