@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,3 +206,43 @@ SELECT '{c}' AS "column", COUNT({c}) AS count, AVG({c}) AS mean,
        quantile_cont({c}, 0.75) AS q75, MAX({c})::DOUBLE AS max
 FROM houses
 """
+
+
+def house_price_explanations(spark: SparkSession, root: str, test_size: float = 0.3) -> DataFrame:
+    """Additive contributions of each feature to every house's predicted log price.
+
+    A linear model on standardised features is fitted to the training split
+    of sold houses (lot frontage filled with the train mean, other missing
+    values counted as 0).  For a house,
+    contribution = coefficient x standardised value, so base (the intercept,
+    the prediction for an average house) plus the contributions equals its
+    predicted log price exactly.  One row per house and feature.
+    """
+    h = houses(spark, root)
+    lab = head_split(h.filter(F.col("sale_price").isNotNull()), ["id"], test_size)
+    train = lab.filter(F.col("split") == "train")
+    lot_mean = train.agg(F.avg("lot_frontage")).first()[0]
+    feats = HOUSE_NUMERIC + ["age_at_remod"]
+
+    def prep(df):
+        return (df.withColumn("lot_frontage", F.coalesce("lot_frontage", F.lit(lot_mean)))
+                  .withColumn("age_at_remod", F.col("year_remod_add") - F.col("year_built"))
+                  .fillna(0, subset=feats))
+
+    pipe = Pipeline(stages=[
+        VectorAssembler(inputCols=feats, outputCol="num"),
+        StandardScaler(inputCol="num", outputCol="features", withMean=True, withStd=True),
+        LinearRegression(labelCol="log_price", featuresCol="features", regParam=0.01)])
+    model = pipe.fit(prep(train).withColumn("log_price", F.log("sale_price")))
+    scaler, lr = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
+    coef = lr.coefficients.toArray().tolist()
+    x = prep(h)
+    parts = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"),
+                      (F.lit(c) * (F.col(f) - F.lit(m)) / F.lit(sd if sd else 1.0))
+                      .alias("contribution"))
+             for f, c, m, sd in zip(feats, coef, mean, std)]
+    total = sum((p["contribution"] for p in parts), F.lit(float(lr.intercept)))
+    return x.select("id", F.lit(float(lr.intercept)).alias("base"), total.alias("prediction"),
+                    F.explode(F.array(*parts)).alias("_c")).select(
+        "id", "_c.feature", "_c.value", "_c.contribution", "base", "prediction")
