@@ -222,3 +222,46 @@ def cosine_top_k(postings: DataFrame, key: str, term: str, weight: str, k: int =
     top = part.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.select(F.col("doc").alias(key), F.col("rank").cast("int"),
                       F.col("other").alias("other_id"), "cosine")
+
+
+def textrank_keep(text: str | None, keep: int = 3, damping: float = 0.85,
+                  iters: int = 100, tol: float = 1e-8) -> list[str]:
+    """The ``keep`` most central sentences of one text, in their original order.
+
+    Sentences end at '.', '?' or '!'.  Two sentences are linked by their
+    shared words over log|a| + log|b| (word counts); centrality is PageRank
+    on that weighted graph.  Ties go to the earlier sentence.
+    """
+    if not text or not text.strip():
+        return []
+    sents = [s.strip() for s in re.split(r"(?<=[.?!])\s+", text.strip()) if s.strip()]
+    if len(sents) <= keep:
+        return sents
+    words = [set(re.findall(r"[^\W_]+", s.lower())) for s in sents]
+    vocab = {w: i for i, w in enumerate(sorted(set().union(*words)))}
+    m = np.zeros((len(sents), len(vocab)))
+    for i, ws in enumerate(words):
+        m[i, [vocab[w] for w in ws]] = 1.0
+    overlap = m @ m.T
+    sizes = np.log(np.maximum(m.sum(axis=1), 1.0))
+    den = sizes[:, None] + sizes[None, :]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sim = np.where(den > 0, overlap / den, 0.0)
+    np.fill_diagonal(sim, 0.0)
+    out_w = sim.sum(axis=1)
+    trans = np.divide(sim, out_w[:, None], out=np.zeros_like(sim), where=out_w[:, None] > 0)
+    n = len(sents)
+    score = np.full(n, 1.0 / n)
+    for _ in range(iters):
+        nxt = (1 - damping) / n + damping * (trans.T @ score)
+        if np.abs(nxt - score).sum() < tol:
+            score = nxt
+            break
+        score = nxt
+    top = sorted(np.lexsort((np.arange(n), -score))[:keep])
+    return [sents[i] for i in top]
+
+
+@pandas_udf(T.ArrayType(T.StringType()))
+def textrank_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: textrank_keep(t))

@@ -9,6 +9,9 @@ row, whatever its length.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -297,3 +300,60 @@ def summary_scoring_job(spark: SparkSession, root: str, out: str | None = None)
     s.agg(*[F.avg(c).alias(c) for c in ("rouge1", "rouge2", "rougel", "mean")]) \
      .write.parquet(f"{out}/corpus_means")
     return s
+
+
+def article_topics(spark: SparkSession, root: str, k: int = 10, words: int = 10,
+                   vocab_size: int = 20000, out: str | None = None) -> DataFrame:
+    """Ten LDA topics over the clean article tokens, with their top words and weights.
+
+    Term counts come from Spark's CountVectorizer (terms in at least two
+    articles, the 20,000 most frequent), topics from online variational
+    LDA; each article's topic mixture is written beside the topic table.
+    """
+    out = out or output_dir(spark, "article_topics")
+    docs = article_clean_tokens(spark, root, out=f"{out}/tokens")
+    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size,
+                         minDF=2.0).fit(docs)
+    x = cv.transform(docs)
+    lda = LDA(k=k, maxIter=20, optimizer="online", seed=42, featuresCol="counts").fit(x)
+    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
+    topics = lda.describeTopics(words).select(
+        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"))
+    table = topics.select(F.col("topic").cast("int"), (F.col("pos") + 1).cast("int").alias("rank"),
+                          F.col("t.termIndices").cast("int").alias("term_index"),
+                          F.col("t.termWeights").alias("weight")) \
+                  .join(F.broadcast(vocab), "term_index").drop("term_index")
+    table.write.parquet(f"{out}/topics")
+    (lda.transform(x).select("article_id", vector_to_array("topicDistribution").alias("topics"))
+        .write.parquet(f"{out}/mixtures"))
+    return spark.read.parquet(f"{out}/topics").select("topic", "rank", "term", "weight")
+
+
+def article_word_vectors(spark: SparkSession, root: str, size: int = 300, seeds: int = 5,
+                         nearest: int = 10, out: str | None = None) -> DataFrame:
+    """Word vectors (skip-gram, 300 dimensions) and the nearest words to seed words.
+
+    Seeds are the most frequent clean tokens (stopwords removed); the word
+    vectors are written as a table.
+    """
+    out = out or output_dir(spark, "article_word_vectors")
+    docs = article_clean_tokens(spark, root, out=f"{out}/tokens")
+    model = Word2Vec(vectorSize=size, minCount=5, seed=42, inputCol="tokens",
+                     outputCol="doc_vector", maxIter=1).fit(docs)
+    vectors = model.getVectors()
+    vectors.write.parquet(f"{out}/vectors")
+    top = (docs.select(F.explode("tokens").alias("word")).groupBy("word").count()
+               .join(spark.read.parquet(f"{out}/vectors").select("word"), "word")
+               .orderBy(F.col("count").desc(), "word").limit(seeds).collect())
+    rows = []
+    for r in top:
+        for rank, (w, sim) in enumerate(model.findSynonymsArray(r["word"], nearest), start=1):
+            rows.append((r["word"], rank, w, float(sim)))
+    return spark.createDataFrame(rows, "seed string, rank int, word string, similarity double")
+
+
+def article_textrank_summary(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
+    """The three most central sentences of each article (TextRank), in original order."""
+    c = corpus(spark, root)
+    s = c.select("article_id", tx.textrank_udf("clean_text").alias("sentences"))
+    return s.select("article_id", "sentences", F.array_join("sentences", " ").alias("summary"))

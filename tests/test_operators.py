@@ -262,3 +262,14 @@ def test_support_resistance_equals_a_loop(spark):
         sup = vals[i] if i in bots else sup
         assert (r["is_max"], r["is_min"]) == (i in tops, i in bots)
         assert r["resistance"] == res and r["support"] == sup
+
+
+def test_textrank_keeps_the_hub_sentences_in_order():
+    # Made-up sentences: the first and last share words with every other one.
+    text = ("Alpha beta gamma delta. Alpha zeta. Beta eta. Gamma theta. "
+            "Delta iota. Alpha beta gamma delta kappa.")
+    from loom.operators.text import textrank_keep
+    kept = textrank_keep(text, keep=2)
+    assert kept == ["Alpha beta gamma delta.", "Alpha beta gamma delta kappa."]
+    assert textrank_keep("One. Two.", keep=3) == ["One.", "Two."]
+    assert textrank_keep("   ") == []
