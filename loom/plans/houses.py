@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.operators import metrics, profile, stats
+from loom.operators import correlation, metrics, profile, stats
 from loom.operators.ordering import head_split
 from loom.session import output_dir
 from loom.sources.tables import check_schema, read_table
@@ -246,3 +246,54 @@ def house_price_explanations(spark: SparkSession, root: str, test_size: float =
     return x.select("id", F.lit(float(lr.intercept)).alias("base"), total.alias("prediction"),
                     F.explode(F.array(*parts)).alias("_c")).select(
         "id", "_c.feature", "_c.value", "_c.contribution", "base", "prediction")
+
+
+def house_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson, Spearman and Kendall tau-b between every two house columns (id excluded).
+
+    Each pair uses the rows where both values are present; n counts them and
+    p_pearson is the two-sided t-test p-value of Pearson's r.  Statistics are
+    null when n < 2 or a side is constant.
+    """
+    return correlation.correlation_table(houses(spark, root), CORRELATION_COLUMNS, "id")
+
+
+# Columns of the houses table that enter the pairwise correlations (all but id).
+CORRELATION_COLUMNS = ["full_bath", "garage_area", "garage_cars", "gr_liv_area", "lot_frontage",
+                       "ms_sub_class", "overall_qual", "sale_price", "total_bsmt_sf",
+                       "year_built", "year_remod_add"]
+
+_PAIR_STRUCTS = ",\n    ".join(
+    f"{{'a': '{a}', 'b': '{b}', 'x': {a}::DOUBLE, 'y': {b}::DOUBLE}}"
+    for i, a in enumerate(CORRELATION_COLUMNS) for b in CORRELATION_COLUMNS[i + 1:])
+
+# DuckDB statement of house_correlations without its p-value column; the
+# Kendall numerator is a plain self-join, fine for test-sized tables.
+HOUSE_CORRELATIONS_SQL = f"""
+WITH h AS (SELECT *, row_number() OVER () AS rid FROM houses),
+m AS (SELECT rid, unnest([
+    {_PAIR_STRUCTS}]) AS q FROM h),
+p AS (SELECT rid, q.a AS a, q.b AS b, q.x AS x, q.y AS y FROM m
+      WHERE q.x IS NOT NULL AND q.y IS NOT NULL),
+r AS (SELECT *,
+        rank() OVER (PARTITION BY a, b ORDER BY x)
+          + (count(*) OVER (PARTITION BY a, b, x) - 1) / 2.0 AS rx,
+        rank() OVER (PARTITION BY a, b ORDER BY y)
+          + (count(*) OVER (PARTITION BY a, b, y) - 1) / 2.0 AS ry
+      FROM p),
+base AS (SELECT a, b, count(*) AS n, corr(x, y) AS r, stddev_pop(x) AS sx, stddev_pop(y) AS sy,
+                corr(rx, ry) AS rs FROM r GROUP BY ALL),
+k AS (SELECT p1.a, p1.b, sum(sign(p1.x - p2.x) * sign(p1.y - p2.y)) AS s
+      FROM p p1 JOIN p p2 ON p1.a = p2.a AND p1.b = p2.b AND p1.rid < p2.rid GROUP BY ALL),
+t1 AS (SELECT a, b, sum(c * (c - 1) / 2) AS n1
+       FROM (SELECT a, b, x, count(*) AS c FROM p GROUP BY ALL) GROUP BY ALL),
+t2 AS (SELECT a, b, sum(c * (c - 1) / 2) AS n2
+       FROM (SELECT a, b, y, count(*) AS c FROM p GROUP BY ALL) GROUP BY ALL)
+SELECT base.a, base.b, n,
+       CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN r END AS pearson,
+       CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN rs END AS spearman,
+       CASE WHEN n >= 2 AND sx > 0 AND sy > 0
+            THEN coalesce(k.s, 0) / sqrt((n * (n - 1) / 2 - n1) * (n * (n - 1) / 2 - n2)) END
+         AS kendall
+FROM base LEFT JOIN k USING (a, b) JOIN t1 USING (a, b) JOIN t2 USING (a, b)
+"""

@@ -273,3 +273,30 @@ def test_textrank_keeps_the_hub_sentences_in_order():
     assert kept == ["Alpha beta gamma delta.", "Alpha beta gamma delta kappa."]
     assert textrank_keep("One. Two.", keep=3) == ["One.", "Two."]
     assert textrank_keep("   ") == []
+
+
+def test_inversion_count_equals_brute_force():
+    from loom.operators.correlation import inversions
+    rng = np.random.default_rng(8)
+    for n in (0, 1, 2, 7, 64, 301):
+        s = rng.integers(0, 9, size=n)
+        want = sum(1 for i in range(n) for j in range(i + 1, n) if s[i] > s[j])
+        assert inversions(s) == want
+
+
+def test_kendall_with_small_chunks_equals_brute_force(spark):
+    from loom.operators.correlation import kendall_tau_b
+    random.seed(9)
+    # Odd rows: a hot value in both columns and repeated ids.
+    rows = [("a", "b", float(random.choice([1, 2, 2, 2, 3, 5])),
+             float(random.choice([0, 4, 4, 7, 8, 9])), i // 2) for i in range(90)]
+    df = spark.createDataFrame(rows, "a string, b string, x double, y double, _id long")
+    got = kendall_tau_b(df, chunk_rows=7, bucket_values=2).first()["kendall"]
+    xs, ys = [r[2] for r in rows], [r[3] for r in rows]
+    n = len(xs)
+    s = sum(np.sign(xs[i] - xs[j]) * np.sign(ys[i] - ys[j])
+            for i in range(n) for j in range(i + 1, n))
+    n0 = n * (n - 1) / 2
+    n1 = sum(c * (c - 1) / 2 for c in pd.Series(xs).value_counts())
+    n2 = sum(c * (c - 1) / 2 for c in pd.Series(ys).value_counts())
+    assert got == pytest.approx(s / math.sqrt((n0 - n1) * (n0 - n2)))

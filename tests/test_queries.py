@@ -158,3 +158,12 @@ def test_genre_profile_recommendations_match_sql(spark, where):
 def test_similar_articles_match_sql(spark, root, duck):
     same(articles.similar_articles(spark, root), duck.execute(articles.SIMILAR_ARTICLES_SQL).df(),
          ["article_id", "rank"])
+
+
+def test_house_correlations_match_sql(spark, root, duck):
+    got = houses.house_correlations(spark, root)
+    same(got.drop("p_pearson"), duck.execute(houses.HOUSE_CORRELATIONS_SQL).df(), ["a", "b"])
+    from loom.functions.distributions import t_two_sided_p
+    for r in got.filter("pearson IS NOT NULL").collect():
+        t = r["pearson"] * math.sqrt((r["n"] - 2) / max(1 - r["pearson"] ** 2, 1e-300))
+        assert r["p_pearson"] == pytest.approx(float(t_two_sided_p(t, r["n"] - 2)), abs=1e-12)
