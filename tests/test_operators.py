@@ -300,3 +300,16 @@ def test_kendall_with_small_chunks_equals_brute_force(spark):
     n1 = sum(c * (c - 1) / 2 for c in pd.Series(xs).value_counts())
     n2 = sum(c * (c - 1) / 2 for c in pd.Series(ys).value_counts())
     assert got == pytest.approx(s / math.sqrt((n0 - n1) * (n0 - n2)))
+
+
+def test_blocked_euclidean_top_k_equals_brute_force(spark):
+    from loom.operators.neighbours import euclidean_top_k
+    random.seed(10)
+    pts = {i: [float(random.randint(0, 5)), float(random.randint(0, 5))] for i in range(50)}
+    df = spark.createDataFrame([(i, v) for i, v in pts.items()], "id long, v array<double>")
+    got = {(r["id"], r["rank"]): (r["other_id"], r["distance"])
+           for r in euclidean_top_k(df, "id", "v", k=4, rows_per_block=6).collect()}
+    for i, p in pts.items():
+        d = sorted((math.dist(p, q), j) for j, q in pts.items() if j != i)[:4]
+        for r, (dist, j) in enumerate(d, start=1):
+            assert got[(i, r)][0] == j and got[(i, r)][1] == pytest.approx(dist, abs=1e-9)

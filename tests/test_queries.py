@@ -167,3 +167,18 @@ def test_house_correlations_match_sql(spark, root, duck):
     for r in got.filter("pearson IS NOT NULL").collect():
         t = r["pearson"] * math.sqrt((r["n"] - 2) / max(1 - r["pearson"] ** 2, 1e-300))
         assert r["p_pearson"] == pytest.approx(float(t_two_sided_p(t, r["n"] - 2)), abs=1e-12)
+
+
+def test_smote_balances_classes_on_peer_segments(spark, root):
+    from loom.plans import survival_models as sm
+    out = sm.passenger_oversample_smote(spark, root).toPandas()
+    counts = out.groupby("survived").size()
+    assert counts.min() == counts.max()
+    real = out[~out["synthetic"]].set_index("passenger_id")
+    syn = out[out["synthetic"]]
+    assert len(syn) > 0 and syn["neighbour_id"].notna().all()
+    for _, r in syn.head(50).iterrows():
+        a, b = real.loc[int(r["source_id"])], real.loc[int(r["neighbour_id"])]
+        for c in sm.SMOTE_FEATURES:
+            lo, hi = min(a[c], b[c]), max(a[c], b[c])
+            assert lo - 1e-9 <= r[c] <= hi + 1e-9
