@@ -178,9 +178,8 @@ def _block_top_k(k: int, dense_share: float = 0.02):
                   (m["w"] * m["v"]).to_numpy())
         scores = np.round(scores, 12)
         out = []
-        for left, right, s in ((ida, idb, scores), (idb, ida, scores.T)):
-            if lo == hi and left is idb:
-                break
+        sides = [(ida, idb, scores)] if lo == hi else [(ida, idb, scores), (idb, ida, scores.T)]
+        for left, right, s in sides:
             for r, doc in enumerate(left):
                 row = s[r]
                 cand = np.flatnonzero((row > 0) & (right != doc))
