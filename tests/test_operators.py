@@ -313,3 +313,13 @@ def test_blocked_euclidean_top_k_equals_brute_force(spark):
         d = sorted((math.dist(p, q), j) for j, q in pts.items() if j != i)[:4]
         for r, (dist, j) in enumerate(d, start=1):
             assert got[(i, r)][0] == j and got[(i, r)][1] == pytest.approx(dist, abs=1e-9)
+
+
+def test_affine_with_zero_ranges_is_identity_and_seeds_repeat():
+    img = np.arange(5 * 7 * 3, dtype=np.uint8).reshape(5, 7, 3)
+    same, _ = images.random_affine(img, np.random.default_rng(1), rotation=0, shift=0,
+                                   shear=0, zoom=0, flip=False)
+    assert np.array_equal(same, img)
+    a, pa = images.random_affine(img, np.random.default_rng([42, 3, 1]))
+    b, pb = images.random_affine(img, np.random.default_rng([42, 3, 1]))
+    assert pa == pb and np.array_equal(a, b) and a.shape == img.shape
