@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.functions.columns import WORD, epoch_to_ntz, tokens
+from loom.operators.neighbours import top_k_dot
 from loom.operators.ordering import global_position
 from loom.session import output_dir
 from loom.sources.tables import read_table
@@ -488,3 +489,65 @@ def movie_recommendation_job(spark: SparkSession, root: str, out: str | None = N
     written = spark.read.parquet(f"{out}/recommendations")
     ranking_metrics(written, split, k).write.parquet(f"{out}/metrics")
     return written
+
+
+def hybrid_recommendations(spark: SparkSession, root: str, k: int = 5, rank: int = 32,
+                           genre_weight: float = 1.0, context_weight: float = 0.5) -> DataFrame:
+    """Top k unseen films per user from factor embeddings plus genre and time-of-day context.
+
+    score = ALS user . film factors
+          + genre_weight x (user's unit genre profile . film's genre tags)
+          + context_weight x P(user and film fall in the same daypart),
+    where a daypart share is the fraction of ratings given in daytime (UTC
+    hours 7-19).  All three terms are one dot product of extended user and
+    film vectors, so the top k is exact over every film (see
+    :func:`loom.operators.neighbours.top_k_dot`); rated films are left out.
+    """
+    cur = latest_ratings(distinct_ratings(spark, root))
+    users = global_position(cur.select("user_id").distinct(), ["user_id"], name="uid")
+    films = global_position(cur.select("movie_id").distinct(), ["movie_id"], name="iid")
+    coded = (cur.join(users, "user_id").join(films, "movie_id")
+                .select(F.col("uid").cast("int"), F.col("iid").cast("int"), "rating"))
+    model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="uid", itemCol="iid",
+                ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(coded)
+    uf = model.userFactors.join(users.withColumn("id", F.col("uid").cast("int")), "id") \
+              .select("user_id", F.col("features").alias("f"))
+    itf = model.itemFactors.join(films.withColumn("id", F.col("iid").cast("int")), "id") \
+               .select("movie_id", F.col("features").alias("f"))
+    cat = parse_catalog(read_table(spark, root, "movies"))
+    tags = sorted(r[0] for r in cat.select(F.explode(F.array_distinct("genres"))).distinct()
+                  .collect())
+    tag_arr = F.array(*[F.lit(t) for t in tags]) if tags else F.array().cast("array<string>")
+    secs = F.col("timestamp")
+    day = F.floor(F.pmod(secs, F.lit(86400)) / 3600).between(7, 19).cast("double")
+    ctx = cur.withColumn("_day", day)
+    uday = ctx.groupBy("user_id").agg(F.avg("_day").alias("d"))
+    fday = ctx.groupBy("movie_id").agg(F.avg("_day").alias("d"))
+    onehot = F.transform(tag_arr, lambda t: F.array_contains("genres", t).cast("double"))
+    film_tags = cat.select("movie_id", onehot.alias("g"))
+    prof = (cur.join(film_tags, "movie_id")
+               .select("user_id", F.transform("g", lambda x: x * F.col("rating")).alias("g")))
+    n_tags = len(tags)
+    summed = prof.groupBy("user_id").agg(*[F.sum(F.col("g")[j]).alias(f"_t{j}")
+                                           for j in range(n_tags)])
+    norm = F.sqrt(sum((F.col(f"_t{j}") ** 2 for j in range(n_tags)), F.lit(0.0)))
+    uprof = summed.select("user_id", F.array(*[F.when(norm > 0, F.col(f"_t{j}") / norm)
+                                               .otherwise(0.0) for j in range(n_tags)])
+                          .alias("g")) if n_tags else summed.select(
+        "user_id", F.array().cast("array<double>").alias("g"))
+    gw, cw = float(genre_weight), float(context_weight)
+    uvec = (uf.join(uprof, "user_id", "left").join(uday, "user_id", "left")
+              .select(F.col("user_id").alias("user"), F.concat(
+                  "f", F.transform(F.coalesce("g", F.array_repeat(F.lit(0.0), n_tags)),
+                                   lambda x: x * gw),
+                  F.array(F.lit(cw) * F.col("d"), F.lit(cw) * (1 - F.col("d")))).alias("v")))
+    ivec = (itf.join(film_tags, "movie_id", "left").join(fday, "movie_id", "left")
+               .select(F.col("movie_id").alias("item"), F.concat(
+                   "f", F.coalesce("g", F.array_repeat(F.lit(0.0), n_tags)),
+                   F.array(F.col("d"), 1 - F.col("d"))).alias("v")))
+    uvec = uvec.withColumn("v", F.transform("v", lambda x: x.cast("double")))
+    ivec = ivec.withColumn("v", F.transform("v", lambda x: x.cast("double")))
+    seen = cur.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
+    top = top_k_dot(uvec, ivec, seen, k)
+    return top.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"),
+                      "score")

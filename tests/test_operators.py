@@ -323,3 +323,22 @@ def test_affine_with_zero_ranges_is_identity_and_seeds_repeat():
     a, pa = images.random_affine(img, np.random.default_rng([42, 3, 1]))
     b, pb = images.random_affine(img, np.random.default_rng([42, 3, 1]))
     assert pa == pb and np.array_equal(a, b) and a.shape == img.shape
+
+
+def test_blocked_top_k_dot_equals_brute_force(spark):
+    from loom.operators.neighbours import top_k_dot
+    random.seed(11)
+    users = {u: [float(random.randint(-2, 2)) for _ in range(3)] for u in range(23)}
+    items = {i: [float(random.randint(-2, 2)) for _ in range(3)] for i in range(100, 140)}
+    seen = {(u, i) for u in users for i in items if random.random() < 0.3}
+    got = top_k_dot(spark.createDataFrame(list(users.items()), "user long, v array<double>"),
+                    spark.createDataFrame(list(items.items()), "item long, v array<double>"),
+                    spark.createDataFrame(sorted(seen), "user long, item long"), k=3,
+                    users_per_block=5, items_per_block=9).collect()
+    got = {(r["user"], r["rank"]): (r["item"], r["score"]) for r in got}
+    want = {}
+    for u, a in users.items():
+        s = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in items.items()
+                   if (u, i) not in seen)[:3]
+        want.update({(u, r): (i, -d) for r, (d, i) in enumerate(s, start=1)})
+    assert got == want
