@@ -122,30 +122,34 @@ def _cols(cs: Sequence[str | Column]) -> list[Column]:
 
 def global_cumsum(df: DataFrame, order: Sequence[str | Column], values: Sequence[str],
                   keys: Sequence[str] = (), buckets: int | None = None,
-                  suffix: str = "_cum") -> DataFrame:
-    """Running sums of ``values`` in ``order`` (within each key), inclusive.
+                  suffix: str = "_cum", how: str = "sum") -> DataFrame:
+    """Running sums (or maxima, ``how="max"``) of ``values`` in ``order``, inclusive.
 
     Adds ``{v}{suffix}`` for every value column.  ``order`` must be a total
     order within a key for the result to be deterministic.  Without keys the
     offsets table has one row per bucket and is broadcast; with keys it has
     one row per key and bucket and is joined by a shuffle.
     """
+    agg = {"sum": F.sum, "max": F.max}[how]
     spark = df.sparkSession
     n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = list(keys)
     order_cols = _cols(order)
     x = df.withColumn("_bucket", range_buckets(df, [*keys, *order], n))
-    tot = x.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    tot = x.groupBy(*keys, "_bucket").agg(*[agg(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*keys).orderBy("_bucket") \
                    .rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select(*keys, "_bucket",
-                      *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}")
+                      *[(F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)) if how == "sum"
+                         else F.max(f"_t_{v}").over(before)).alias(f"_o_{v}")
                         for v in values])
     x = x.join(offs if keys else F.broadcast(offs), [*keys, "_bucket"], "left")
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols) \
                   .rowsBetween(Window.unboundedPreceding, 0)
     for v in values:
-        x = x.withColumn(f"{v}{suffix}", F.sum(v).over(inner) + F.col(f"_o_{v}"))
+        run = agg(v).over(inner)
+        x = x.withColumn(f"{v}{suffix}", run + F.col(f"_o_{v}") if how == "sum"
+                         else F.greatest(run, F.col(f"_o_{v}")))
     return x.drop("_bucket", *[f"_o_{v}" for v in values])
 
 

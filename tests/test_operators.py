@@ -342,3 +342,50 @@ def test_blocked_top_k_dot_equals_brute_force(spark):
                    if (u, i) not in seen)[:3]
         want.update({(u, r): (i, -d) for r, (d, i) in enumerate(s, start=1)})
     assert got == want
+
+
+def _voc_ap(truth, dets, thr=0.5):
+    from loom.operators.detection import box_iou
+    aps = {}
+    for label in {t[1] for t in truth}:
+        gt = [t for t in truth if t[1] == label]
+        ds = sorted([d for d in dets if d[1] == label], key=lambda d: -d[2])
+        taken, tps = set(), []
+        for d in ds:
+            cands = [(i, t) for i, t in enumerate(gt) if t[0] == d[0]]
+            best, bi = 0.0, None
+            for i, t in cands:
+                v = box_iou(np.array([d[3:]], float), np.array([t[2:]], float))[0, 0]
+                if v > best:
+                    best, bi = v, i
+            ok = bi is not None and best >= thr and bi not in taken
+            if ok:
+                taken.add(bi)
+            tps.append(1 if ok else 0)
+        prec = [sum(tps[:i + 1]) / (i + 1) for i in range(len(tps))]
+        aps[label] = sum(max(prec[i:]) for i in range(len(tps)) if tps[i]) / len(gt)
+    return aps
+
+
+def test_mean_average_precision_equals_voc_loop(spark):
+    from loom.operators.detection import mean_average_precision
+    random.seed(12)
+    truth, dets = [], []
+    for img in range(12):
+        for _ in range(random.randint(1, 3)):
+            x, y = random.randint(0, 50), random.randint(0, 50)
+            lab = random.choice("ab")
+            truth.append((img, lab, x, y, x + 20, y + 20))
+            for _ in range(random.randint(0, 2)):
+                dx, dy = random.randint(-8, 8), random.randint(-8, 8)
+                dets.append((img, lab, round(random.random(), 3), x + dx, y + dy, x + dx + 20,
+                             y + dy + 20))
+        dets.append((img, "a", 0.05, 0, 0, 5, 5))   # a stray box
+    got = mean_average_precision(
+        spark.createDataFrame(truth, "image_id long, label string, xmin int, ymin int, "
+                                     "xmax int, ymax int"),
+        spark.createDataFrame(dets, "image_id long, label string, score double, xmin int, "
+                                    "ymin int, xmax int, ymax int")).collect()
+    want = _voc_ap(truth, dets)
+    assert {r["label"]: r["ap"] for r in got} == pytest.approx(want)
+    assert got[0]["map"] == pytest.approx(sum(want.values()) / len(want))
