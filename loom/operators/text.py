@@ -264,3 +264,51 @@ def textrank_keep(text: str | None, keep: int = 3, damping: float = 0.85,
 @pandas_udf(T.ArrayType(T.StringType()))
 def textrank_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: textrank_keep(t))
+
+
+def entity_frequency(docs: DataFrame, key: str, text: str, tagger) -> DataFrame:
+    """Articles mentioning each (entity, type), from a supplied tagger.
+
+    ``tagger`` maps one text to an iterable of (entity, type) pairs; it runs
+    in an Arrow-batched function, one text at a time, and each article counts
+    once per entity.  Returns (type, entity, articles).
+    """
+    schema = T.ArrayType(T.StructType([T.StructField("entity", T.StringType()),
+                                       T.StructField("type", T.StringType())]))
+
+    @pandas_udf(schema)
+    def tag(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [{"entity": e, "type": k} for e, k in tagger(t)]
+                         if isinstance(t, str) else [])
+
+    found = docs.select(key, F.explode(tag(F.col(text))).alias("_e")).select(
+        key, "_e.entity", "_e.type").dropDuplicates([key, "entity", "type"])
+    return found.groupBy("type", "entity").agg(F.count("*").alias("articles"))
+
+
+def mean_pooled_embeddings(docs: DataFrame, key: str, text: str, tokenize, embed,
+                           boundary: tuple = ()) -> DataFrame:
+    """One vector per text: the mean of its token vectors, boundary tokens left out.
+
+    ``tokenize`` maps a text to token ids; ``embed`` maps a list of token-id
+    lists to a list of (tokens x dims) arrays (one encoder call per Arrow
+    batch).  Ids in ``boundary`` (start, end, padding) are dropped before
+    averaging.  Blank texts get a null vector.
+    """
+    skip = set(boundary)
+
+    @pandas_udf(T.ArrayType(T.DoubleType()))
+    def pool(texts: pd.Series) -> pd.Series:
+        ids = [tokenize(t) if isinstance(t, str) and t.strip() else [] for t in texts]
+        vecs = embed([i for i in ids if i]) if any(ids) else []
+        out, it = [], iter(vecs)
+        for i in ids:
+            if not i:
+                out.append(None)
+                continue
+            v = np.asarray(next(it), dtype=float)
+            keep = [j for j, t in enumerate(i) if t not in skip]
+            out.append(v[keep].mean(axis=0).tolist() if keep else None)
+        return pd.Series(out)
+
+    return docs.select(key, pool(F.col(text)).alias("embedding"))

@@ -389,3 +389,26 @@ def test_mean_average_precision_equals_voc_loop(spark):
     want = _voc_ap(truth, dets)
     assert {r["label"]: r["ap"] for r in got} == pytest.approx(want)
     assert got[0]["map"] == pytest.approx(sum(want.values()) / len(want))
+
+
+def test_entity_frequency_counts_each_article_once(spark):
+    # A made-up tagger: words from a fixed list, typed by the list.
+    known = {"Paris": "PLACE", "Ada": "PERSON"}
+    docs = spark.createDataFrame([(1, "Ada met Ada in Paris"), (2, "Paris again"), (3, None),
+                                  (4, "nothing here")], "id long, t string")
+    got = text.entity_frequency(docs, "id", "t",
+                                lambda s: [(w, known[w]) for w in s.split() if w in known])
+    assert {(r["type"], r["entity"]): r["articles"] for r in got.collect()} == \
+        {("PLACE", "Paris"): 2, ("PERSON", "Ada"): 1}
+
+
+def test_mean_pooling_drops_boundary_tokens(spark):
+    # A made-up encoder: token id t becomes the vector (t, 2t).
+    docs = spark.createDataFrame([(1, "a b"), (2, "   "), (3, "c")], "id long, t string")
+    ids = {"a": 5, "b": 7, "c": 9}
+    got = text.mean_pooled_embeddings(
+        docs, "id", "t", lambda s: [0] + [ids[w] for w in s.split()] + [1],
+        lambda batch: [np.array([[t, 2 * t] for t in b], float) for b in batch],
+        boundary=(0, 1))
+    out = {r["id"]: r["embedding"] for r in got.collect()}
+    assert out == {1: [6.0, 12.0], 2: None, 3: [9.0, 18.0]}
