@@ -79,16 +79,17 @@ def range_buckets(df: DataFrame, order: Sequence[str | Column], buckets: int,
                   seed: int = 17) -> Column:
     """A deterministic bucket id in [0, buckets) that grows with the sort key.
 
-    Bounds are quantiles of a sample of at most about 20 keys per bucket, so
-    what reaches the driver is bounded by the bucket count, not the data.
+    Bounds are quantiles of a uniform sample of at most 20 keys per bucket,
+    so what reaches the driver is bounded by the bucket count, not the data.
     """
     specs = [_spec(c) for c in order]
     keys = df.select(*[c.alias(f"_k{i}") for i, (c, _, _) in enumerate(specs)])
-    n = keys.count()
     want = _SAMPLE_PER_BUCKET * buckets
-    frac = min(1.0, want / max(n, 1))
-    rows = [tuple(r) for r in (keys.sample(False, frac, seed).collect() if frac < 1.0
-                               else keys.collect())]
+    # One pass: each task keeps its ``want`` smallest random draws and the
+    # driver merges them.  The sample is collected once, so later recomputation
+    # of the input cannot move a bound.
+    rows = [tuple(r)[:-1] for r in keys.withColumn("_draw", F.rand(seed))
+            .orderBy("_draw").limit(want).collect()]
 
     def cmp(a, b):
         for x, y, (_, asc, nf) in zip(a, b, specs):
