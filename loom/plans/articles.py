@@ -9,6 +9,7 @@ row, whatever its length.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -106,17 +107,27 @@ def article_ngram_frequency(spark: SparkSession, root: str, min_count: int = 5)
     return tx.ngram_counts(word_docs(spark, root), "article_id", "tokens", (1, 2, 3), min_count)
 
 
+def article_terms(spark: SparkSession, root: str) -> DataFrame:
+    return corpus(spark, root).select("article_id", tokens("clean_text", TERM2).alias("terms"))
+
+
 def tfidf_postings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    c = corpus(spark, root).select("article_id", tokens("clean_text", TERM2).alias("terms"))
-    return tx.tfidf(c, "article_id", "terms")
+    return tx.tfidf(article_terms(spark, root), "article_id", "terms")
 
 
 def article_tfidf(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Unit-length TF-IDF weights per article and term; the vocabulary is written too."""
+    """Unit-length TF-IDF weights per article and term; the vocabulary is written too.
+
+    The term lists are kept (memory and disk) while the job's several passes
+    run, so the markup cleaner runs once per article; a lost block is simply
+    recomputed.
+    """
     out = out or output_dir(spark, "article_tfidf")
-    post, vocab = tfidf_postings(spark, root)
+    terms = article_terms(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    post, vocab = tx.tfidf(terms, "article_id", "terms")
     vocab.write.parquet(f"{out}/vocabulary")
     post.write.parquet(f"{out}/postings")
+    terms.unpersist()
     return spark.read.parquet(f"{out}/postings")
 
 
