@@ -345,3 +345,30 @@ SELECT store_id, ds, units,
        CASE WHEN n = 7 THEN m + 1.96 * sd END AS upper
 FROM w
 """
+
+
+def store_item_daily_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue, till rows and mean price per store, item and day.
+
+    The grain most item-level forecasts start from.  Exact repeated till rows
+    count once; rows whose date does not parse are left out; returns count
+    as negative units.  A hot item or store is summed map-side before the
+    shuffle.
+    """
+    rows = clean_till_rows(read_table(spark, root, "shop_sales"))
+    return rows.groupBy("store_id", "item_id", "ds").agg(
+        F.sum("item_cnt_day").alias("units"),
+        F.sum(F.col("item_cnt_day") * F.col("item_price")).alias("revenue"),
+        F.count("*").alias("till_rows"),
+        F.avg("item_price").alias("mean_price"))
+
+
+# DuckDB statement of store_item_daily_units over a view named shop_sales.
+STORE_ITEM_DAILY_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM shop_sales),
+p AS (SELECT *, CAST(try_strptime(date, '%d.%m.%Y') AS DATE) AS ds FROM rows)
+SELECT store_id, item_id, ds, SUM(item_cnt_day) AS units,
+       SUM(item_cnt_day * item_price) AS revenue, COUNT(*) AS till_rows,
+       AVG(item_price) AS mean_price
+FROM p WHERE ds IS NOT NULL GROUP BY ALL
+"""

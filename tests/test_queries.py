@@ -182,3 +182,8 @@ def test_smote_balances_classes_on_peer_segments(spark, root):
         for c in sm.SMOTE_FEATURES:
             lo, hi = min(a[c], b[c]), max(a[c], b[c])
             assert lo - 1e-9 <= r[c] <= hi + 1e-9
+
+
+def test_store_item_daily_units_match_sql(spark, root, duck):
+    same(store_sales.store_item_daily_units(spark, root),
+         duck.execute(store_sales.STORE_ITEM_DAILY_SQL).df(), ["store_id", "item_id", "ds"])
