@@ -551,3 +551,61 @@ def hybrid_recommendations(spark: SparkSession, root: str, k: int = 5, rank: int
     top = top_k_dot(uvec, ivec, seen, k)
     return top.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"),
                       "score")
+
+
+# DuckDB statements of the catalogue and ratings queries, over views named
+# movies and ratings.
+GENRE_FREQUENCY_SQL = """
+WITH t AS (
+  SELECT DISTINCT movie_id, tag FROM (
+    SELECT movie_id, trim(unnest(string_split(coalesce(genres, ''), '|'))) AS tag FROM movies)
+  WHERE tag <> '' AND tag <> '(no genres listed)'),
+c AS (SELECT tag, count(*) AS films FROM t GROUP BY 1)
+SELECT tag, films, 100.0 * films / sum(films) OVER () AS pct,
+       row_number() OVER (ORDER BY films DESC, tag) AS rank
+FROM c
+"""
+
+TOP_FILMS_PER_GENRE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ratings),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                              ORDER BY timestamp DESC, rating DESC) AS rn FROM r)
+  WHERE rn = 1),
+f AS (SELECT movie_id, count(*) AS n, avg(rating) AS mean FROM cur GROUP BY 1 HAVING count(*) >= 50),
+t AS (
+  SELECT DISTINCT movie_id, tag FROM (
+    SELECT movie_id, trim(unnest(string_split(coalesce(genres, ''), '|'))) AS tag FROM movies)
+  WHERE tag <> '' AND tag <> '(no genres listed)'),
+x AS (SELECT t.tag, f.movie_id, f.mean, f.n,
+             row_number() OVER (PARTITION BY t.tag ORDER BY f.mean DESC, f.n DESC, f.movie_id) AS rank
+      FROM t JOIN f USING (movie_id))
+SELECT tag, CAST(rank AS INTEGER) AS rank, movie_id, mean, n FROM x WHERE rank <= 5
+"""
+
+RATINGS_KEY_CHECK_SQL = """
+WITH g AS (
+  SELECT user_id, movie_id, count(*) AS rows, count(DISTINCT [rating, timestamp]) AS distinct_rows
+  FROM ratings GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT user_id, movie_id, rows, distinct_rows,
+       row_number() OVER (ORDER BY rows DESC, user_id, movie_id) AS rank
+FROM g
+"""
+
+RATINGS_ITEM_SPLIT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ratings),
+f AS (SELECT movie_id, row_number() OVER (ORDER BY movie_id) - 1 AS p, count(*) OVER () AS n
+      FROM (SELECT DISTINCT movie_id FROM r))
+SELECT r.user_id, r.movie_id, r.timestamp, r.rating,
+       CASE WHEN p < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+FROM r JOIN f USING (movie_id)
+"""
+
+RATING_SCALE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM ratings),
+m AS (SELECT user_id, movie_id, avg(rating) AS mean_rating FROM r GROUP BY 1, 2),
+b AS (SELECT movie_id, min(mean_rating) AS lo, max(mean_rating) AS hi FROM m GROUP BY 1)
+SELECT user_id, movie_id, mean_rating,
+       CASE WHEN hi = lo THEN 1.0 ELSE 0.5 + 0.5 * (mean_rating - lo) / (hi - lo) END AS scaled
+FROM m JOIN b USING (movie_id)
+"""

@@ -301,3 +301,12 @@ WITH p AS (SELECT DISTINCT ON (passenger_id) pclass, lower(trim(sex)) AS sex, su
 g AS (SELECT pclass, sex, survived, COUNT(*) AS n FROM p GROUP BY ALL)
 SELECT pclass, sex, survived, n, 100.0 * n / SUM(n) OVER (PARTITION BY pclass, sex) AS pct FROM g
 """
+
+# DuckDB statement of passenger_split over a view named passengers.
+PASSENGER_SPLIT_SQL = """
+WITH p AS (SELECT DISTINCT passenger_id FROM passengers WHERE survived IS NOT NULL),
+o AS (SELECT passenger_id, row_number() OVER (ORDER BY passenger_id) - 1 AS pos,
+             count(*) OVER () AS n FROM p)
+SELECT passenger_id, CASE WHEN pos >= n - ceil(n * 0.3) THEN 'test' ELSE 'train' END AS split
+FROM o
+"""

@@ -187,3 +187,16 @@ def test_smote_balances_classes_on_peer_segments(spark, root):
 def test_store_item_daily_units_match_sql(spark, root, duck):
     same(store_sales.store_item_daily_units(spark, root),
          duck.execute(store_sales.STORE_ITEM_DAILY_SQL).df(), ["store_id", "item_id", "ds"])
+
+
+@pytest.mark.parametrize("job, statement, keys", [
+    (movies.genre_frequency, movies.GENRE_FREQUENCY_SQL, ["tag"]),
+    (movies.top_films_per_genre, movies.TOP_FILMS_PER_GENRE_SQL, ["tag", "rank"]),
+    (movies.ratings_key_check, movies.RATINGS_KEY_CHECK_SQL, ["user_id", "movie_id"]),
+    (movies.ratings_item_split, movies.RATINGS_ITEM_SPLIT_SQL,
+     ["user_id", "movie_id", "timestamp", "rating"]),
+    (movies.rating_scale_per_film, movies.RATING_SCALE_SQL, ["user_id", "movie_id"]),
+    (passengers.passenger_split, passengers.PASSENGER_SPLIT_SQL, ["passenger_id"]),
+])
+def test_catalogue_ratings_and_split_queries_match_sql(spark, root, duck, job, statement, keys):
+    same(job(spark, root), duck.execute(statement).df(), keys)
