@@ -310,3 +310,12 @@ o AS (SELECT passenger_id, row_number() OVER (ORDER BY passenger_id) - 1 AS pos,
 SELECT passenger_id, CASE WHEN pos >= n - ceil(n * 0.3) THEN 'test' ELSE 'train' END AS split
 FROM o
 """
+
+# DuckDB statement of embarked_label_encode over a view named passengers.
+EMBARKED_CODES_SQL = """
+WITH p AS (SELECT DISTINCT ON (passenger_id) passenger_id, embarked FROM passengers),
+l AS (SELECT embarked, row_number() OVER (ORDER BY embarked) - 1 AS code
+      FROM (SELECT DISTINCT embarked FROM p WHERE embarked IS NOT NULL))
+SELECT p.passenger_id, p.embarked, CAST(coalesce(l.code, -1) AS INTEGER) AS code
+FROM p LEFT JOIN l USING (embarked)
+"""

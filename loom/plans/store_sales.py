@@ -372,3 +372,55 @@ SELECT store_id, item_id, ds, SUM(item_cnt_day) AS units,
        AVG(item_price) AS mean_price
 FROM p WHERE ds IS NOT NULL GROUP BY ALL
 """
+
+
+# DuckDB prefix shared by the statements below: the zero-filled daily units
+# of each store (full_days) over a view named shop_sales.
+DAILY_UNITS_CTE = """
+WITH rows AS (SELECT DISTINCT * FROM shop_sales),
+daily AS (
+  SELECT store_id, CAST(try_strptime(date, '%d.%m.%Y') AS DATE) AS ds, SUM(item_cnt_day) AS units
+  FROM rows WHERE try_strptime(date, '%d.%m.%Y') IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT store_id, MIN(ds) AS first_ds FROM daily GROUP BY 1),
+last AS (SELECT MAX(ds) AS last_ds FROM daily),
+grid AS (
+  SELECT s.store_id, CAST(g.ds AS DATE) AS ds
+  FROM spans s, last l, generate_series(s.first_ds, l.last_ds, INTERVAL 1 DAY) AS g(ds)),
+full_days AS (
+  SELECT g.store_id, g.ds, COALESCE(d.units, 0)::DOUBLE AS units
+  FROM grid g LEFT JOIN daily d USING (store_id, ds))"""
+
+BASELINE_BAND_SQL = DAILY_UNITS_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY ds) - 1 AS t,
+             count(*) OVER (PARTITION BY store_id) AS n FROM full_days),
+h AS (SELECT store_id, CAST(greatest(floor(n * 0.2), 1) AS INTEGER) AS days, units
+      FROM r WHERE t < greatest(floor(n * 0.2), 1))
+SELECT store_id, days, avg(units) AS mean, avg(units) - stddev_samp(units) AS lower,
+       avg(units) + stddev_samp(units) AS upper
+FROM h GROUP BY store_id, days
+"""
+
+DIFFERENCE_SQL = DAILY_UNITS_CTE + """,
+d AS (SELECT store_id, ds, units, units - lag(units) OVER w AS d1, units - lag(units, 7) OVER w AS d7,
+             first_value(units) OVER w AS first_units
+      FROM full_days WINDOW w AS (PARTITION BY store_id ORDER BY ds))
+SELECT store_id, ds, units, d1, d7,
+       first_units + coalesce(sum(d1) OVER (PARTITION BY store_id ORDER BY ds
+                                            ROWS UNBOUNDED PRECEDING), 0) AS restored
+FROM d
+"""
+
+WEEKLY_UNITS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM shop_sales),
+v AS (SELECT store_id, CAST(try_strptime(date, '%d.%m.%Y') AS DATE) AS ds, item_cnt_day FROM rows),
+w AS (SELECT store_id, CAST(ds + to_days(CAST(7 - isodow(ds) AS INTEGER)) AS DATE) AS week_end,
+             item_cnt_day FROM v WHERE ds IS NOT NULL),
+agg AS (SELECT store_id, week_end, sum(item_cnt_day) AS units FROM w GROUP BY ALL),
+spans AS (SELECT store_id, min(week_end) AS first_w FROM agg GROUP BY 1),
+last AS (SELECT max(week_end) AS last_w FROM agg),
+grid AS (SELECT s.store_id, CAST(g.w AS DATE) AS week_end
+         FROM spans s, last l, generate_series(s.first_w, l.last_w, INTERVAL 7 DAY) AS g(w))
+SELECT g.store_id, g.week_end, coalesce(a.units, 0)::DOUBLE AS units,
+       coalesce(a.units, 0) / 7.0 AS mean_daily
+FROM grid g LEFT JOIN agg a USING (store_id, week_end)
+"""

@@ -200,3 +200,14 @@ def test_store_item_daily_units_match_sql(spark, root, duck):
 ])
 def test_catalogue_ratings_and_split_queries_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
+
+
+@pytest.mark.parametrize("job, statement, keys", [
+    (store_sales.store_baseline_band, store_sales.BASELINE_BAND_SQL, ["store_id"]),
+    (store_sales.store_difference, store_sales.DIFFERENCE_SQL, ["store_id", "ds"]),
+    (store_sales.weekly_store_units, store_sales.WEEKLY_UNITS_SQL, ["store_id", "week_end"]),
+    (stores.city_representatives, stores.CITY_REPRESENTATIVES_SQL, ["store_id"]),
+    (passengers.embarked_label_encode, passengers.EMBARKED_CODES_SQL, ["passenger_id"]),
+])
+def test_series_store_and_code_queries_match_sql(spark, root, duck, job, statement, keys):
+    same(job(spark, root), duck.execute(statement).df(), keys)
