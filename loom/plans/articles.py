@@ -131,8 +131,9 @@ def article_tfidf(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(f"{out}/postings")
 
 
-# Reference statement (DuckDB dialect): five nearest articles by TF-IDF cosine.
-SIMILAR_ARTICLES_SQL = """
+# DuckDB prefix of the TF-IDF statements: unit-length weights u(article_id, term, w)
+# over a view named articles.
+TFIDF_CTE = """
 WITH a AS (
   SELECT article_id, trim(regexp_replace(nfc_normalize(regexp_replace(text, '<[^>]*>', '', 'g')),
                                          '\\s+', ' ', 'g')) AS t
@@ -144,7 +145,17 @@ tok AS (SELECT article_id, unnest(regexp_extract_all(lower(t), '[\\p{L}\\p{N}]{2
 tf AS (SELECT article_id, term, count(*) AS tf FROM tok GROUP BY ALL),
 df AS (SELECT term, count(*) AS df FROM tf GROUP BY ALL),
 w AS (SELECT article_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS w FROM tf JOIN df USING (term), n),
-u AS (SELECT article_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY article_id)) AS w FROM w),
+u AS (SELECT article_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY article_id)) AS w FROM w)"""
+
+# Reference statement (DuckDB dialect): unit-length TF-IDF rows with vocabulary ids.
+ARTICLE_TFIDF_SQL = TFIDF_CTE + """,
+vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM df)
+SELECT article_id, term, CAST(term_id AS INTEGER) AS term_id, w AS weight
+FROM u JOIN vocab USING (term)
+"""
+
+# Reference statement (DuckDB dialect): five nearest articles by TF-IDF cosine.
+SIMILAR_ARTICLES_SQL = TFIDF_CTE + """,
 pairs AS (
   SELECT x.article_id, y.article_id AS other_id, round(sum(x.w * y.w), 12) AS cosine
   FROM u x JOIN u y ON x.term = y.term AND x.article_id <> y.article_id

@@ -211,3 +211,8 @@ def test_catalogue_ratings_and_split_queries_match_sql(spark, root, duck, job, s
 ])
 def test_series_store_and_code_queries_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
+
+
+def test_article_tfidf_matches_sql(spark, root, duck):
+    same(articles.article_tfidf(spark, root), duck.execute(articles.ARTICLE_TFIDF_SQL).df(),
+         ["article_id", "term"])
