@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loom.operators.ordering import global_position
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
 
@@ -83,11 +85,12 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def frequency_table(df: DataFrame, col: str, top: int | None = None) -> DataFrame:
     """Counts per value, rank by count descending then value; pct of the rows shown."""
     g = df.groupBy(col).agg(F.count("*").alias("n"))
-    g = g.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col(col))))
+    g = global_position(g, [F.col("n").desc(), F.col(col)], name="rank").withColumn(
+        "rank", F.col("rank") + 1)
     if top is not None:
         g = g.filter(F.col("rank") <= top)
-    total = Window.partitionBy()
-    return g.withColumn("pct", 100.0 * F.col("n") / F.sum("n").over(total))
+    total = g.agg(F.sum("n")).first()[0] or 0
+    return g.withColumn("pct", 100.0 * F.col("n") / F.lit(float(total) if total else None))
 
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
@@ -119,7 +122,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], col: str, k: float = 1.5) -> D
         F.percentile(col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
     q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
-    x = df.join(F.broadcast(q), list(keys))
+    x = df.join(q, list(keys))
     lo_f = F.col("q1") - k * (F.col("q3") - F.col("q1"))
     hi_f = F.col("q3") + k * (F.col("q3") - F.col("q1"))
     v = F.col(col)

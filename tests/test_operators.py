@@ -412,3 +412,11 @@ def test_mean_pooling_drops_boundary_tokens(spark):
         boundary=(0, 1))
     out = {r["id"]: r["embedding"] for r in got.collect()}
     assert out == {1: [6.0, 12.0], 2: None, 3: [9.0, 18.0]}
+
+
+def test_frequency_table_ranks_counts_then_values(spark):
+    from loom.operators.profile import frequency_table
+    vals = ["b", "a", "b", "c", "a", "d", "b", None]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    got = {r["v"]: (r["n"], r["rank"], r["pct"]) for r in frequency_table(df, "v", top=3).collect()}
+    assert got == {"b": (3, 1, 50.0), "a": (2, 2, pytest.approx(100 / 3)), None: (1, 3, pytest.approx(100 / 6))}
