@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loom.operators.ordering import global_position
+from loom.operators.ordering import global_cumsum, global_position
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -63,6 +63,49 @@ def table_profile(df: DataFrame, max_cat: int = 20) -> DataFrame:
     return s.select(_rows(per)).select("_r.*")
 
 
+def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float],
+                    name: str = "q") -> DataFrame:
+    """Exact quantiles of ``col`` per key (linear interpolation between order statistics).
+
+    Position p*(n-1) over the non-null values, as Spark's ``percentile``,
+    but without holding a group's values in one task: values are counted
+    per distinct value (combined before the shuffle), running counts come
+    from range-bucketed positions, and only the two order statistics around
+    each position are kept.  Returns (keys..., name) with ``name`` an array
+    in the order of ``probs``.
+    """
+    keys = list(keys)
+    v = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    g = v.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    cum = global_cumsum(g, ["_v"], ["_c"], keys=keys)
+    if keys:
+        cum = cum.join(g.groupBy(*keys).agg(F.sum("_c").alias("_n")), keys)
+    else:
+        cum = cum.withColumn("_n", F.lit(g.agg(F.sum("_c")).first()[0] or 0))
+    pr = F.array(*[F.lit(float(p)) for p in probs])
+    x = cum.select(*keys, "_v", (F.col("_c_cum") - F.col("_c")).alias("_start"),
+                   (F.col("_c_cum") - 1).alias("_end"), "_n",
+                   F.posexplode(pr).alias("_i", "_p"))
+    x = x.withColumn("_h", F.col("_p") * (F.col("_n") - 1))
+    lo_hit = F.floor("_h").between(F.col("_start"), F.col("_end"))
+    hi_hit = F.ceil("_h").between(F.col("_start"), F.col("_end"))
+    r = x.filter(lo_hit | hi_hit).groupBy(*keys, "_i", "_h").agg(
+        F.max(F.when(lo_hit, F.col("_v"))).alias("_lo"),
+        F.max(F.when(hi_hit, F.col("_v"))).alias("_hi"))
+    val = F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))
+    val = F.when(F.col("_h") == F.floor("_h"), F.col("_lo")).otherwise(val)
+    out = r.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", val.alias("_x"))))
+                               .alias("_a"))
+    return out.select(*keys, F.transform("_a", lambda e: e["_x"]).alias(name))
+
+
+def melt_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, value) rows for the given columns, values as doubles."""
+    parts = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+             for c in columns]
+    return df.select(F.explode(F.array(*parts)).alias("_m")).select("_m.column", "_m.value")
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample sd (null under 2 values), min, exact quartiles, max."""
     aggs = []
@@ -70,16 +113,18 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
                  F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
+                 F.max(x).alias(f"hi{i}")]
     s = df.agg(*aggs)
     per = [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"),
                     F.col(f"m{i}").alias("mean"),
                     F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("sd"),
-                    F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                    F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                    F.col(f"hi{i}").alias("max")) for i, c in enumerate(columns)]
-    return s.select(_rows(per)).select("_r.*")
+                    F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+           for i, c in enumerate(columns)]
+    base = s.select(_rows(per)).select("_r.*")
+    q = exact_quantiles(melt_numeric(df, columns), ["column"], "value", [0.25, 0.5, 0.75])
+    return base.join(q, "column", "left").select(
+        "column", "count", "mean", "sd", "min", F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
 
 
 def frequency_table(df: DataFrame, col: str, top: int | None = None) -> DataFrame:
@@ -118,8 +163,7 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
 
 def box_stats(df: DataFrame, keys: Sequence[str], col: str, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (most extreme values within k IQR) and outlier counts."""
-    q = df.groupBy(*keys).agg(
-        F.percentile(col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    q = exact_quantiles(df, keys, col, [0.25, 0.5, 0.75], "_q")
     q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     x = df.join(q, list(keys))
@@ -139,8 +183,8 @@ def quantile_bins(df: DataFrame, x: str, q: int = 10) -> tuple[list[float], F.Co
     edge list has at most q+1 values, so it travels as a literal.
     """
     probs = [i / q for i in range(q + 1)]
-    row = df.agg(F.percentile(F.col(x).cast("double"), F.array(*[F.lit(p) for p in probs]))).first()
-    edges = sorted(set(row[0] or []))
+    row = exact_quantiles(df, [], x, probs).first()
+    edges = sorted(set(row["q"] or [])) if row else []
     arr = F.array(*[F.lit(float(e)) for e in edges])
     b = F.greatest(F.size(F.filter(arr, lambda e: e < F.col(x))), F.lit(1)).cast("int")
     return edges, b

@@ -41,10 +41,11 @@ def price_by_area_decile(spark: SparkSession, root: str) -> DataFrame:
     h = sold(spark, root).filter(F.col("gr_liv_area").isNotNull())
     edges, b = profile.quantile_bins(h, "gr_liv_area", 10)
     arr = F.array(*[F.lit(float(e)) for e in edges])
-    g = h.withColumn("bin", b).groupBy("bin").agg(
-        F.avg("sale_price").alias("mean_price"),
-        F.percentile("sale_price", 0.5).alias("median_price"),
-        F.count("*").alias("n"))
+    hb = h.withColumn("bin", b)
+    med = profile.exact_quantiles(hb, ["bin"], "sale_price", [0.5]).select(
+        "bin", F.col("q")[0].alias("median_price"))
+    g = hb.groupBy("bin").agg(F.avg("sale_price").alias("mean_price"),
+                              F.count("*").alias("n")).join(med, "bin", "left")
     return g.select("bin", F.element_at(arr, F.col("bin")).alias("lo"),
                     F.element_at(arr, F.col("bin") + 1).alias("hi"),
                     "mean_price", "median_price", "n")
@@ -52,8 +53,11 @@ def price_by_area_decile(spark: SparkSession, root: str) -> DataFrame:
 
 def median_price_by_year_built(spark: SparkSession, root: str) -> DataFrame:
     """Count and median sale price of sold houses per construction year."""
-    return sold(spark, root).groupBy("year_built").agg(
-        F.count("*").alias("n"), F.percentile("sale_price", 0.5).alias("median_price"))
+    s = sold(spark, root)
+    med = profile.exact_quantiles(s, ["year_built"], "sale_price", [0.5]).select(
+        "year_built", F.col("q")[0].alias("median_price"))
+    return s.groupBy("year_built").agg(F.count("*").alias("n")).join(
+        med, "year_built", "left").select("year_built", "n", "median_price")
 
 
 def anova_price_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -74,12 +78,11 @@ ROBUST_COLUMNS = ["gr_liv_area", "total_bsmt_sf", "garage_area", "lot_frontage"]
 
 def robust_scale(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     """(x - median) / IQR with exact quartiles over non-null values; null for IQR 0."""
-    q = df.agg(*[F.percentile(F.col(c).cast("double"),
-                              F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c)
-                 for c in columns]).first()
+    found = {r["column"]: r["q"] for r in profile.exact_quantiles(
+        profile.melt_numeric(df, columns), ["column"], "value", [0.25, 0.5, 0.75]).collect()}
     out = []
     for c in columns:
-        q25, q50, q75 = q[c] if q[c] is not None else (None, None, None)
+        q25, q50, q75 = found.get(c) or (None, None, None)
         iqr = None if q25 is None else q75 - q25
         expr = ((F.col(c) - F.lit(q50)) / F.lit(iqr)) if iqr else F.lit(None)
         out.append(expr.cast("double").alias(c))

@@ -420,3 +420,19 @@ def test_frequency_table_ranks_counts_then_values(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = {r["v"]: (r["n"], r["rank"], r["pct"]) for r in frequency_table(df, "v", top=3).collect()}
     assert got == {"b": (3, 1, 50.0), "a": (2, 2, pytest.approx(100 / 3)), None: (1, 3, pytest.approx(100 / 6))}
+
+
+def test_exact_quantiles_equal_numpy_with_a_hot_value(spark):
+    from loom.operators.profile import exact_quantiles
+    random.seed(13)
+    rows = [("h", 5.0) for _ in range(200)]                       # a hot value
+    rows += [(random.choice("ab"), float(random.randint(0, 40))) for _ in range(300)]
+    rows += [("a", None), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {r["k"]: r["q"] for r in exact_quantiles(df, ["k"], "x", probs).collect()}
+    for k in "abh":
+        vals = [x for kk, x in rows if kk == k and x is not None]
+        assert got[k] == pytest.approx(list(np.percentile(vals, [100 * p for p in probs])))
+    whole = exact_quantiles(df, [], "x", [0.5]).first()["q"][0]
+    assert whole == pytest.approx(np.median([x for _, x in rows if x is not None]))
