@@ -27,6 +27,7 @@ from loom.functions.distributions import pearson_p_value
 from loom.operators.ordering import global_cumsum, global_position
 
 PAIR = ["a", "b"]
+_GRID_SIDE = 1000
 
 
 def melt_pairs(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
@@ -110,10 +111,18 @@ def kendall_tau_b(pairs: DataFrame, chunk_rows: int = 100_000,
                   bucket_values: int = 2_000) -> DataFrame:
     """(a, b, kendall) for every column pair, exact.
 
-    ``chunk_rows`` bounds the rows one task orders; ``bucket_values`` bounds
-    the distinct y values of one bucket.
+    ``chunk_rows`` bounds the rows one task orders and ``bucket_values`` the
+    distinct y values of one bucket; both grow with the largest pair so that
+    a pair has at most 1000 chunks and 1000 buckets.
     """
     inv_schema = "a string, b string, inv long"
+    # The chunk-by-bucket grid of a pair is one task: keep it within 1000 x 1000
+    # cells by growing chunks and buckets with the largest pair.
+    size = pairs.groupBy(*PAIR).agg(F.count("*").alias("n"),
+                                    F.count_distinct("y").alias("d")).agg(
+        F.max("n").alias("n"), F.max("d").alias("d")).first()
+    chunk_rows = max(chunk_rows, -(-(size["n"] or 0) // _GRID_SIDE))
+    bucket_values = max(bucket_values, -(-(size["d"] or 0) // _GRID_SIDE))
     pos = global_position(pairs, ["x", "y", "_id"], keys=PAIR, name="pos")
     yr = global_position(pairs.select(*PAIR, "y").distinct(), ["y"], keys=PAIR, name="yr")
     x = (pos.join(yr, [*PAIR, "y"])
