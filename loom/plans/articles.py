@@ -147,6 +147,12 @@ df AS (SELECT term, count(*) AS df FROM tf GROUP BY ALL),
 w AS (SELECT article_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS w FROM tf JOIN df USING (term), n),
 u AS (SELECT article_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY article_id)) AS w FROM w)"""
 
+# Reference statement (DuckDB dialect): the clean corpus of article_ingest.
+ARTICLE_INGEST_SQL = TFIDF_CTE + """
+SELECT c.article_id, c.t AS clean_text, a0.summary, CAST(length(c.t) AS INTEGER) AS n_chars
+FROM c JOIN (SELECT DISTINCT ON (article_id) article_id, summary FROM articles) a0 USING (article_id)
+"""
+
 # Reference statement (DuckDB dialect): unit-length TF-IDF rows with vocabulary ids.
 ARTICLE_TFIDF_SQL = TFIDF_CTE + """,
 vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM df)

@@ -319,3 +319,19 @@ l AS (SELECT embarked, row_number() OVER (ORDER BY embarked) - 1 AS code
 SELECT p.passenger_id, p.embarked, CAST(coalesce(l.code, -1) AS INTEGER) AS code
 FROM p LEFT JOIN l USING (embarked)
 """
+
+# DuckDB statement of fare_histogram over a view named passengers.
+FARE_HISTOGRAM_SQL = """
+WITH p AS (SELECT DISTINCT ON (passenger_id) * FROM passengers),
+m AS (SELECT avg(fare) AS mf FROM p),
+f AS (SELECT coalesce(fare, mf) AS fare FROM p, m),
+e AS (SELECT min(fare) AS lo0, max(fare) AS hi0 FROM f),
+k AS (SELECT fare FROM f, e WHERE fare > lo0 AND fare < hi0),
+b AS (SELECT min(fare) AS lo, max(fare) AS hi, (max(fare) - min(fare)) / 100 AS w FROM k),
+c AS (SELECT least(greatest(CAST(floor((fare - lo) / CASE WHEN w > 0 THEN w ELSE 1 END) AS INTEGER)
+                            + 1, 1), 100) AS bin, count(*) AS n
+      FROM k, b GROUP BY 1),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 101))
+SELECT g.bin, b.lo + (g.bin - 1) * b.w AS lo, b.lo + g.bin * b.w AS hi, coalesce(c.n, 0) AS n
+FROM g JOIN b ON true LEFT JOIN c ON c.bin = g.bin
+"""

@@ -424,3 +424,15 @@ SELECT g.store_id, g.week_end, coalesce(a.units, 0)::DOUBLE AS units,
        coalesce(a.units, 0) / 7.0 AS mean_daily
 FROM grid g LEFT JOIN agg a USING (store_id, week_end)
 """
+
+SEASONAL_INDICES_SQL = DAILY_UNITS_CTE + """,
+m AS (SELECT store_id, avg(units) AS mu FROM full_days GROUP BY 1),
+u AS (
+  SELECT store_id, 'weekday' AS kind, CAST(isodow(ds) - 1 AS INTEGER) AS slot, avg(units) AS mean
+  FROM full_days GROUP BY ALL
+  UNION ALL
+  SELECT store_id, 'month' AS kind, CAST(month(ds) AS INTEGER) AS slot, avg(units) AS mean
+  FROM full_days GROUP BY ALL)
+SELECT u.store_id, u.kind, u.slot, CASE WHEN m.mu <> 0 THEN u.mean / m.mu END AS index
+FROM u JOIN m USING (store_id)
+"""

@@ -216,3 +216,13 @@ def test_series_store_and_code_queries_match_sql(spark, root, duck, job, stateme
 def test_article_tfidf_matches_sql(spark, root, duck):
     same(articles.article_tfidf(spark, root), duck.execute(articles.ARTICLE_TFIDF_SQL).df(),
          ["article_id", "term"])
+
+
+@pytest.mark.parametrize("job, statement, keys", [
+    (articles.article_ingest, articles.ARTICLE_INGEST_SQL, ["article_id"]),
+    (store_sales.store_seasonal_indices, store_sales.SEASONAL_INDICES_SQL,
+     ["store_id", "kind", "slot"]),
+    (passengers.fare_histogram, passengers.FARE_HISTOGRAM_SQL, ["bin"]),
+])
+def test_ingest_indices_and_histogram_match_sql(spark, root, duck, job, statement, keys):
+    same(job(spark, root), duck.execute(statement).df(), keys)
