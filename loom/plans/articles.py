@@ -153,6 +153,22 @@ SELECT c.article_id, c.t AS clean_text, a0.summary, CAST(length(c.t) AS INTEGER)
 FROM c JOIN (SELECT DISTINCT ON (article_id) article_id, summary FROM articles) a0 USING (article_id)
 """
 
+# Reference statement (DuckDB dialect): token, character and sentence counts per article.
+ARTICLE_TEXT_LENGTHS_SQL = TFIDF_CTE + """,
+tk AS (SELECT article_id, t, regexp_extract_all(lower(t), '[\\p{L}\\p{N}]+') AS toks FROM c),
+sen AS (SELECT article_id, count(*) AS ns FROM (
+          SELECT article_id, unnest(regexp_extract_all(t, '[^.?]*(?:[.?]|$)')) AS piece FROM c)
+        WHERE regexp_matches(piece, '[\\p{L}\\p{N}]') GROUP BY 1),
+k AS (SELECT tk.article_id, CAST(len(toks) AS INTEGER) AS n_tokens,
+             CAST(coalesce(list_sum(list_transform(toks, lambda x: length(x))), 0) AS INTEGER)
+               AS n_chars,
+             CAST(coalesce(sen.ns, 0) AS INTEGER) AS n_sentences
+      FROM tk LEFT JOIN sen USING (article_id))
+SELECT *, CASE WHEN n_tokens > 0 THEN n_chars / n_tokens END AS mean_word,
+       CASE WHEN n_sentences > 0 THEN n_tokens / n_sentences END AS mean_sentence
+FROM k
+"""
+
 # Reference statement (DuckDB dialect): unit-length TF-IDF rows with vocabulary ids.
 ARTICLE_TFIDF_SQL = TFIDF_CTE + """,
 vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM df)

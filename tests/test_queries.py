@@ -220,6 +220,7 @@ def test_article_tfidf_matches_sql(spark, root, duck):
 
 @pytest.mark.parametrize("job, statement, keys", [
     (articles.article_ingest, articles.ARTICLE_INGEST_SQL, ["article_id"]),
+    (articles.article_text_lengths, articles.ARTICLE_TEXT_LENGTHS_SQL, ["article_id"]),
     (store_sales.store_seasonal_indices, store_sales.SEASONAL_INDICES_SQL,
      ["store_id", "kind", "slot"]),
     (passengers.fare_histogram, passengers.FARE_HISTOGRAM_SQL, ["bin"]),
