@@ -300,3 +300,10 @@ SELECT base.a, base.b, n,
          AS kendall
 FROM base LEFT JOIN k USING (a, b) JOIN t1 USING (a, b) JOIN t2 USING (a, b)
 """
+
+# DuckDB statement of house_robust_scale over a view named houses.
+ROBUST_SCALE_SQL = "WITH q AS (SELECT " + ", ".join(
+    f"quantile_cont({c}, [0.25, 0.5, 0.75]) AS q_{c}" for c in ROBUST_COLUMNS) + \
+    " FROM houses)\nSELECT id, " + ", ".join(
+    f"CASE WHEN q_{c}[3] - q_{c}[1] <> 0 THEN ({c} - q_{c}[2]) / (q_{c}[3] - q_{c}[1]) END AS {c}"
+    for c in ROBUST_COLUMNS) + " FROM houses, q\n"

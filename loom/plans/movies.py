@@ -609,3 +609,12 @@ SELECT user_id, movie_id, mean_rating,
        CASE WHEN hi = lo THEN 1.0 ELSE 0.5 + 0.5 * (mean_rating - lo) / (hi - lo) END AS scaled
 FROM m JOIN b USING (movie_id)
 """
+
+RATING_CONTEXT_SQL = """
+SELECT DISTINCT user_id, movie_id, timestamp, rating,
+       CASE WHEN floor((((timestamp % 86400) + 86400) % 86400) / 3600) BETWEEN 7 AND 19
+            THEN 1 ELSE 0 END AS daytime,
+       CASE WHEN ((CAST(floor(timestamp / 86400.0) AS BIGINT) + 3) % 7 + 7) % 7 >= 5
+            THEN 1 ELSE 0 END AS weekend
+FROM ratings
+"""

@@ -335,3 +335,29 @@ g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 101))
 SELECT g.bin, b.lo + (g.bin - 1) * b.w AS lo, b.lo + g.bin * b.w AS hi, coalesce(c.n, 0) AS n
 FROM g JOIN b ON true LEFT JOIN c ON c.bin = g.bin
 """
+
+# DuckDB statement of sex_rule_report over a view named passengers.
+SEX_RULE_SQL = """
+WITH p AS (SELECT DISTINCT ON (passenger_id) * FROM passengers WHERE survived IS NOT NULL),
+x AS (SELECT survived AS y, CASE WHEN lower(trim(sex)) = 'female' THEN 1 ELSE 0 END AS yhat FROM p),
+cls AS (SELECT c.k AS cls,
+               sum(CASE WHEN y = c.k AND yhat = c.k THEN 1 ELSE 0 END) AS tp,
+               sum(CASE WHEN y <> c.k AND yhat = c.k THEN 1 ELSE 0 END) AS fp,
+               sum(CASE WHEN y = c.k AND yhat <> c.k THEN 1 ELSE 0 END) AS fn
+        FROM x, (VALUES (0), (1)) AS c(k) GROUP BY c.k),
+acc AS (SELECT avg(CASE WHEN y = yhat THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n FROM x),
+m AS (SELECT cls, tp, fp, fn, tp + fn AS support,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM cls),
+m2 AS (SELECT *, CASE WHEN precision + recall > 0
+                      THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1 FROM m)
+SELECT CAST(cls AS VARCHAR) AS class, precision, recall, f1, support, tp, fp, fn, accuracy
+FROM m2, acc
+UNION ALL
+SELECT 'macro', avg(precision), avg(recall), avg(f1), any_value(n), NULL, NULL, NULL,
+       any_value(accuracy) FROM m2, acc
+UNION ALL
+SELECT 'weighted', sum(precision * support) / any_value(n), sum(recall * support) / any_value(n),
+       sum(f1 * support) / any_value(n), any_value(n), NULL, NULL, NULL, any_value(accuracy)
+FROM m2, acc
+"""

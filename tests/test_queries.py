@@ -227,3 +227,14 @@ def test_article_tfidf_matches_sql(spark, root, duck):
 ])
 def test_ingest_indices_and_histogram_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
+
+
+@pytest.mark.parametrize("job, statement, keys", [
+    (movies.rating_context_features, movies.RATING_CONTEXT_SQL,
+     ["user_id", "movie_id", "timestamp", "rating"]),
+    (houses.house_robust_scale, houses.ROBUST_SCALE_SQL, ["id"]),
+    (stores.store_map_layer, stores.MAP_LAYER_SQL, ["store_id"]),
+    (passengers.sex_rule_report, passengers.SEX_RULE_SQL, ["class"]),
+])
+def test_context_scale_map_and_rule_match_sql(spark, root, duck, job, statement, keys):
+    same(job(spark, root), duck.execute(statement).df(), keys)
