@@ -286,3 +286,28 @@ def bar_support_resistance(spark: SparkSession, root: str, window: int = 30) ->
     lv = win.support_resistance(one, ["symbol"], "date", "close", window)
     return lv.select("symbol", "date", "close", "rolling_mean", "is_max", "is_min",
                      "resistance", "support")
+
+
+# DuckDB prefix: the valid bars of price_bars_ingest (v) over a view named price_bars.
+VALID_BARS_CTE = """
+WITH b AS (SELECT DISTINCT * FROM price_bars),
+p AS (SELECT *, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS ds FROM b),
+v AS (SELECT symbol, ds AS date, open, high, low, close, volume FROM p
+      WHERE ds IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND close > 0
+        AND low <= open AND low <= close AND high >= open AND high >= close)"""
+
+PRICE_BARS_INGEST_SQL = VALID_BARS_CTE + """
+SELECT * FROM v
+"""
+
+MARKET_FEATURES_SQL = VALID_BARS_CTE + """,
+r AS (SELECT *, close / lag(close) OVER w - 1 AS ret, lag(close) OVER w AS close_lag1
+      FROM v WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+f AS (SELECT symbol, date, close - open AS change, close_lag1, ret AS ret_1,
+             lag(ret, 1) OVER w AS ret_2, lag(ret, 2) OVER w AS ret_3,
+             lag(ret, 3) OVER w AS ret_4, lag(ret, 4) OVER w AS ret_5, lead(ret) OVER w AS target
+      FROM r WINDOW w AS (PARTITION BY symbol ORDER BY date))
+SELECT * FROM f
+WHERE change IS NOT NULL AND close_lag1 IS NOT NULL AND ret_1 IS NOT NULL AND ret_2 IS NOT NULL
+  AND ret_3 IS NOT NULL AND ret_4 IS NOT NULL AND ret_5 IS NOT NULL AND target IS NOT NULL
+"""

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from loom.plans import (articles, documents, houses, movies, passengers, store_sales,
+from loom.plans import (articles, documents, houses, movies, panel, passengers, store_sales,
                         stores, trading)
 
-TABLES = ["passengers", "houses", "shop_sales", "stores", "movies", "ratings", "articles"]
+TABLES = ["passengers", "houses", "shop_sales", "stores", "movies", "ratings", "articles",
+          "price_bars", "sales_panel"]
 
 
 @pytest.fixture(scope="module")
@@ -238,3 +239,13 @@ def test_ingest_indices_and_histogram_match_sql(spark, root, duck, job, statemen
 ])
 def test_context_scale_map_and_rule_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
+
+
+@pytest.mark.parametrize("job, statement, keys", [
+    (trading.price_bars_ingest, trading.PRICE_BARS_INGEST_SQL, ["symbol", "date"]),
+    (trading.market_features, trading.MARKET_FEATURES_SQL, ["symbol", "date"]),
+    (panel.panel_to_long, panel.PANEL_TO_LONG_SQL, ["id", "ds"]),
+    (panel.panel_daily_summary, panel.PANEL_DAILY_SUMMARY_SQL, ["series", "ds"]),
+])
+def test_bars_and_panel_match_sql(spark, root, duck, job, statement, keys):
+    same(job(spark, root), duck.execute(statement).df(), keys)
