@@ -31,6 +31,16 @@ def norm(v):
     return str(v)
 
 
+def is_null(v):
+    """None, NaN and pandas' NA all count as a missing value."""
+    if v is None:
+        return True
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def same(spark_df, duck_df, keys, tol=1e-6):
     a = spark_df.toPandas().sort_values(keys).reset_index(drop=True)
     b = duck_df.sort_values(keys).reset_index(drop=True)[list(a.columns)]
@@ -38,11 +48,10 @@ def same(spark_df, duck_df, keys, tol=1e-6):
     for c in a.columns:
         x, y = a[c].tolist(), b[c].tolist()
         for u, v in zip(x, y):
-            if isinstance(u, float) or isinstance(v, float):
-                if u is None or v is None or (isinstance(u, float) and math.isnan(u)):
-                    assert (u is None or math.isnan(u)) and (v is None or (isinstance(v, float) and math.isnan(v))), c
-                else:
-                    assert u == pytest.approx(v, rel=tol, abs=tol), c
+            if is_null(u) or is_null(v):
+                assert is_null(u) and is_null(v), c
+            elif isinstance(u, float) or isinstance(v, float):
+                assert u == pytest.approx(v, rel=tol, abs=tol), c
             else:
                 assert norm(u) == norm(v), c
 
