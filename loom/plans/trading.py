@@ -311,3 +311,33 @@ SELECT * FROM f
 WHERE change IS NOT NULL AND close_lag1 IS NOT NULL AND ret_1 IS NOT NULL AND ret_2 IS NOT NULL
   AND ret_3 IS NOT NULL AND ret_4 IS NOT NULL AND ret_5 IS NOT NULL AND target IS NOT NULL
 """
+
+# DuckDB prefix: the cash ledger (cl) over views named agent_actions and price_bars.
+CASH_LEDGER_CTE = """
+WITH a AS (SELECT DISTINCT * FROM agent_actions),
+a2 AS (SELECT *, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS ds FROM a),
+b AS (SELECT DISTINCT symbol, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS ds, close
+      FROM price_bars),
+s AS (SELECT a2.account_id, a2.episode, a2.step, a2.action FROM a2 JOIN b USING (symbol, ds)),
+c AS (SELECT *, 100.0 - sum(action) OVER (PARTITION BY account_id, episode ORDER BY step
+                                         ROWS UNBOUNDED PRECEDING) AS cash FROM s),
+d AS (SELECT *, cash < 0 OR step = 250 AS done FROM c),
+e AS (SELECT *, coalesce(sum(CAST(done AS INTEGER)) OVER (
+          PARTITION BY account_id, episode ORDER BY step
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM d),
+cl AS (SELECT account_id, episode, step, cash, CAST(sign(cash) AS INTEGER) AS reward, done
+       FROM e WHERE before = 0)"""
+
+CASH_LEDGER_SQL = CASH_LEDGER_CTE + """
+SELECT * FROM cl
+"""
+
+EPISODE_STATS_SQL = CASH_LEDGER_CTE + """,
+ep AS (SELECT account_id, episode, CAST(sum(reward) AS BIGINT) AS total,
+              bool_or(step = 250 AND cash >= 0) AND min(cash) >= 0 AS completed
+       FROM cl GROUP BY ALL)
+SELECT account_id, episode, total, completed,
+       avg(total) OVER w AS mean_total, min(total) OVER w AS min_total,
+       max(total) OVER w AS max_total, sum(CAST(completed AS BIGINT)) OVER w AS completions
+FROM ep WINDOW w AS (PARTITION BY account_id ORDER BY episode ROWS UNBOUNDED PRECEDING)
+"""

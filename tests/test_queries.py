@@ -13,7 +13,7 @@ from loom.plans import (articles, documents, houses, movies, panel, passengers,
                         stores, trading)
 
 TABLES = ["passengers", "houses", "shop_sales", "stores", "movies", "ratings", "articles",
-          "price_bars", "sales_panel"]
+          "price_bars", "sales_panel", "agent_actions"]
 
 
 @pytest.fixture(scope="module")
@@ -255,6 +255,8 @@ def test_context_scale_map_and_rule_match_sql(spark, root, duck, job, statement,
     (trading.market_features, trading.MARKET_FEATURES_SQL, ["symbol", "date"]),
     (panel.panel_to_long, panel.PANEL_TO_LONG_SQL, ["id", "ds"]),
     (panel.panel_daily_summary, panel.PANEL_DAILY_SUMMARY_SQL, ["series", "ds"]),
+    (trading.cash_ledger, trading.CASH_LEDGER_SQL, ["account_id", "episode", "step"]),
+    (trading.episode_stats, trading.EPISODE_STATS_SQL, ["account_id", "episode"]),
 ])
 def test_bars_and_panel_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
