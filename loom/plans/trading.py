@@ -341,3 +341,19 @@ SELECT account_id, episode, total, completed,
        max(total) OVER w AS max_total, sum(CAST(completed AS BIGINT)) OVER w AS completions
 FROM ep WINDOW w AS (PARTITION BY account_id ORDER BY episode ROWS UNBOUNDED PRECEDING)
 """
+
+STRATEGY_RETURNS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM agent_actions),
+a2 AS (SELECT *, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS ds FROM a),
+b AS (SELECT DISTINCT symbol, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS ds, close
+      FROM price_bars),
+s AS (SELECT a2.account_id, a2.episode, a2.step, a2.action AS pos, b.close
+      FROM a2 JOIN b USING (symbol, ds)),
+r AS (SELECT *, coalesce(lead(close) OVER w / close - 1, 0) AS r,
+             coalesce(lag(pos) OVER w, 0) AS prev
+      FROM s WINDOW w AS (PARTITION BY account_id, episode ORDER BY step)),
+x AS (SELECT *, pos * r - 0.0005 * abs(pos - prev) AS strat FROM r)
+SELECT account_id, episode, step, strat,
+       product(1 + strat) OVER run - 1 AS cum_strategy, product(1 + r) OVER run - 1 AS cum_hold
+FROM x WINDOW run AS (PARTITION BY account_id, episode ORDER BY step ROWS UNBOUNDED PRECEDING)
+"""

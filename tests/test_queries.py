@@ -257,6 +257,8 @@ def test_context_scale_map_and_rule_match_sql(spark, root, duck, job, statement,
     (panel.panel_daily_summary, panel.PANEL_DAILY_SUMMARY_SQL, ["series", "ds"]),
     (trading.cash_ledger, trading.CASH_LEDGER_SQL, ["account_id", "episode", "step"]),
     (trading.episode_stats, trading.EPISODE_STATS_SQL, ["account_id", "episode"]),
+    (trading.strategy_returns, trading.STRATEGY_RETURNS_SQL, ["account_id", "episode", "step"]),
+    (panel.panel_gap_fill, panel.PANEL_GAP_FILL_SQL, ["id", "ds"]),
 ])
 def test_bars_and_panel_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
