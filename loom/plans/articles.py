@@ -169,6 +169,19 @@ SELECT *, CASE WHEN n_tokens > 0 THEN n_chars / n_tokens END AS mean_word,
 FROM k
 """
 
+# Reference statement (DuckDB dialect): n-grams (n = 1, 2, 3) seen at least five times.
+NGRAM_FREQUENCY_SQL = TFIDF_CTE + """,
+tk AS (SELECT article_id, regexp_extract_all(lower(t), '[\\p{L}\\p{N}]+') AS toks FROM c),
+g AS (SELECT article_id, v.n,
+             unnest(list_transform(range(1, len(toks) - v.n + 2),
+                                   lambda i: array_to_string(list_slice(toks, i, i + v.n - 1), ' ')))
+               AS ngram
+      FROM tk, (VALUES (1), (2), (3)) AS v(n) WHERE len(toks) >= v.n),
+per AS (SELECT article_id, n, ngram, count(*) AS c FROM g GROUP BY ALL)
+SELECT CAST(n AS INTEGER) AS n, ngram, sum(c) AS count, count(*) AS docs
+FROM per GROUP BY n, ngram HAVING sum(c) >= 5
+"""
+
 # Reference statement (DuckDB dialect): unit-length TF-IDF rows with vocabulary ids.
 ARTICLE_TFIDF_SQL = TFIDF_CTE + """,
 vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM df)

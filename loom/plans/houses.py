@@ -307,3 +307,18 @@ ROBUST_SCALE_SQL = "WITH q AS (SELECT " + ", ".join(
     " FROM houses)\nSELECT id, " + ", ".join(
     f"CASE WHEN q_{c}[3] - q_{c}[1] <> 0 THEN ({c} - q_{c}[2]) / (q_{c}[3] - q_{c}[1]) END AS {c}"
     for c in ROBUST_COLUMNS) + " FROM houses, q\n"
+
+# DuckDB statement of quality_mean_price_report over a view named houses.
+QUALITY_MEAN_REPORT_SQL = """
+WITH h AS (SELECT * FROM houses WHERE sale_price IS NOT NULL),
+o AS (SELECT *, row_number() OVER (ORDER BY id) - 1 AS pos, count(*) OVER () AS n FROM h),
+s AS (SELECT *, pos >= n - ceil(n * 0.3) AS is_test FROM o),
+q AS (SELECT overall_qual, avg(sale_price) AS qm FROM s WHERE NOT is_test GROUP BY 1),
+g AS (SELECT avg(sale_price) AS gm FROM s WHERE NOT is_test),
+t AS (SELECT s.id, s.sale_price AS y, coalesce(q.qm, g.gm) AS p
+      FROM s LEFT JOIN q ON q.overall_qual = s.overall_qual JOIN g ON true WHERE s.is_test)
+SELECT count(*) AS n, 1 - sum((y - p) ^ 2) / sum((y - (SELECT avg(y) FROM t)) ^ 2) AS r2,
+       avg(abs(y - p) / y) AS mape, avg(abs(y - p)) AS mae, sqrt(avg((y - p) ^ 2)) AS rmse,
+       (SELECT y - p FROM t ORDER BY abs(y - p) DESC, id LIMIT 1) AS max_error
+FROM t
+"""

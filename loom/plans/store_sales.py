@@ -436,3 +436,18 @@ u AS (
 SELECT u.store_id, u.kind, u.slot, CASE WHEN m.mu <> 0 THEN u.mean / m.mu END AS index
 FROM u JOIN m USING (store_id)
 """
+
+SEASONAL_NAIVE_SQL = DAILY_UNITS_CTE + """,
+x AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY ds) AS t,
+             count(*) OVER (PARTITION BY store_id) AS n FROM full_days),
+y AS (SELECT *, t > n - 28 AS is_test FROM x),
+tr AS (SELECT store_id, units - lag(units, 7) OVER (PARTITION BY store_id ORDER BY t) AS resid
+       FROM y WHERE NOT is_test),
+sd AS (SELECT store_id, stddev_samp(resid) AS sd FROM tr GROUP BY 1),
+lw AS (SELECT store_id, t % 7 AS ph, units AS forecast FROM y WHERE NOT is_test AND t > n - 35),
+te AS (SELECT store_id, ds, units, t % 7 AS ph, t - (n - 28) AS h FROM y WHERE is_test)
+SELECT te.store_id, te.ds, te.units, lw.forecast,
+       lw.forecast - 1.96 * sd.sd * sqrt(te.h) AS lower,
+       lw.forecast + 1.96 * sd.sd * sqrt(te.h) AS upper, te.units - lw.forecast AS error
+FROM te LEFT JOIN lw USING (store_id, ph) LEFT JOIN sd USING (store_id)
+"""

@@ -259,6 +259,9 @@ def test_context_scale_map_and_rule_match_sql(spark, root, duck, job, statement,
     (trading.episode_stats, trading.EPISODE_STATS_SQL, ["account_id", "episode"]),
     (trading.strategy_returns, trading.STRATEGY_RETURNS_SQL, ["account_id", "episode", "step"]),
     (panel.panel_gap_fill, panel.PANEL_GAP_FILL_SQL, ["id", "ds"]),
+    (store_sales.store_seasonal_naive_forecast, store_sales.SEASONAL_NAIVE_SQL, ["store_id", "ds"]),
+    (houses.quality_mean_price_report, houses.QUALITY_MEAN_REPORT_SQL, ["n"]),
+    (articles.article_ngram_frequency, articles.NGRAM_FREQUENCY_SQL, ["n", "ngram"]),
 ])
 def test_bars_and_panel_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
