@@ -451,3 +451,14 @@ SELECT te.store_id, te.ds, te.units, lw.forecast,
        lw.forecast + 1.96 * sd.sd * sqrt(te.h) AS upper, te.units - lw.forecast AS error
 FROM te LEFT JOIN lw USING (store_id, ph) LEFT JOIN sd USING (store_id)
 """
+
+EWM_STATS_SQL = DAILY_UNITS_CTE + """,
+g AS (SELECT store_id, units,
+             power(1 - 2.0 / 8, row_number() OVER (PARTITION BY store_id ORDER BY ds DESC) - 1) AS w
+      FROM full_days),
+s AS (SELECT store_id, sum(w) AS s1, sum(w * w) AS s2, sum(w * units) AS sx,
+             sum(w * units * units) AS sxx FROM g GROUP BY 1)
+SELECT store_id, sx / s1 AS mean,
+       sqrt(greatest(sxx / s1 - (sx / s1) ^ 2, 0) * s1 ^ 2 / (s1 ^ 2 - s2)) AS sd
+FROM s
+"""
