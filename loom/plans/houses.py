@@ -322,3 +322,7 @@ SELECT count(*) AS n, 1 - sum((y - p) ^ 2) / sum((y - (SELECT avg(y) FROM t)) ^
        (SELECT y - p FROM t ORDER BY abs(y - p) DESC, id LIMIT 1) AS max_error
 FROM t
 """
+
+# DuckDB statement of house_describe: the per-column statement for every column but id.
+HOUSE_DESCRIBE_SQL = "\nUNION ALL\n".join(DESCRIBE_COLUMN_SQL.format(c=c).strip()
+                                         for c in CORRELATION_COLUMNS)

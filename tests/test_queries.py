@@ -263,6 +263,7 @@ def test_context_scale_map_and_rule_match_sql(spark, root, duck, job, statement,
     (houses.quality_mean_price_report, houses.QUALITY_MEAN_REPORT_SQL, ["n"]),
     (articles.article_ngram_frequency, articles.NGRAM_FREQUENCY_SQL, ["n", "ngram"]),
     (store_sales.store_ewm_stats, store_sales.EWM_STATS_SQL, ["store_id"]),
+    (houses.house_describe, houses.HOUSE_DESCRIBE_SQL, ["column"]),
 ])
 def test_bars_and_panel_match_sql(spark, root, duck, job, statement, keys):
     same(job(spark, root), duck.execute(statement).df(), keys)
