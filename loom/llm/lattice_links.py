@@ -7,7 +7,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.llm.similar_groups import (by_bucket, components, in_blocks, label_rows,
@@ -151,6 +151,12 @@ def _exact(threshold: float):
     return count
 
 
+def sound_vector(vector: Column) -> Column:
+    """Whether a vector has a direction: not null or zero, all components finite."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(F.exists(vector, lambda x: x != 0) & finite, F.lit(False))
+
+
 def link_near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables: int = TABLES,
                       id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link vectors whose cosine is ``threshold`` or more.
@@ -165,11 +171,8 @@ def link_near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tables:
     component link with nothing, nor do vectors of different sizes.  Repeated
     rows are linked copies.  Other input columns are not returned.
     """
-    vector = F.col(vector_col)
-    sound = (F.exists(vector, lambda x: x != 0)
-             & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    rows = vectors.select(F.col(id_col).alias("doc"), vector.alias("embedding"),
-                          F.coalesce(sound, F.lit(False)).alias("sound"),
+    rows = vectors.select(F.col(id_col).alias("doc"), F.col(vector_col).alias("embedding"),
+                          sound_vector(F.col(vector_col)).alias("sound"),
                           F.xxhash64(id_col, vector_col).alias("row_key"),
                           F.xxhash64(vector_col).alias("class"))
     classes = cut_lineage(rows.where("sound").groupBy("class").agg(

@@ -9,12 +9,13 @@ in both.  Only windows around anchors seen twice are then compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loom.llm.batches import read_documents, slices
 from loom.llm.text_words import mix, window_hashes, words_of
@@ -75,7 +76,7 @@ def _windows(width: int):
             row = np.repeat(np.arange(len(sizes)), sizes)
             at = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (place + width <= sizes[row]))
             code = window_hashes(words.hash, width)[at]
-            doc = part.column(1).to_numpy(zero_copy_only=False)[row[at]]
+            doc = part.column(1).fill_null(LAST).to_numpy(zero_copy_only=False)[row[at]]
             start = place[at]
             order = np.lexsort((start, doc, code))
             group = np.r_[True, np.diff(code[order].view(np.int64)) != 0][: len(order)]
@@ -124,33 +125,34 @@ def _kept(width: int):
             bounds = np.r_[0, ends][np.searchsorted(stay, words.bounds)].tolist()
             removed = np.r_[0, np.cumsum(gone)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([joined[a:max(a, z - 1)].decode("utf-8", "replace")
+                [*part.columns[:2], pa.array([joined[a:max(a, z - 1)].decode("utf-8", "replace")
                                            for a, z in zip(bounds, bounds[1:])], pa.string()),
                  pa.array(sizes, pa.int64()), pa.array(np.diff(removed[words.bounds]), pa.int64())],
-                names=["id", "kept", "n_words", "n_removed"])
+                names=["id", "carried", "kept", "n_words", "n_removed"])
 
     return keep
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Drop each word inside a window of ``width`` words that also starts earlier.
 
     Words are runs of anything but ASCII white space.  Earlier means a smaller
     id, or the same id and an earlier start; windows are judged on the input.
 
-    Returns (id, kept, n_words, n_removed), one row per input row; ``kept``
+    Returns (id, carried, kept, n_words, n_removed), one row per input row;
+    ``carried`` is a struct of the input columns named in ``carry``, and ``kept``
     joins the words left by one space.  Null and empty texts have no words.
     Repeated rows are equally early, so they lose nothing to each other; null
-    ids come after all others.  Other input columns are not returned.  ``width`` is 14 or
-    more; ids are integers.
+    ids come after all others.  ``width`` is 14 or more; ids are integers.
     """
     if width <= PERIOD:
         raise ValueError(f"width must be more than {PERIOD}")
     text = F.coalesce(F.col(text_col), F.lit(""))
+    # both joins below read the same columns of ``rows``, so Spark shuffles the texts once
     rows = docs.select(F.xxhash64(F.col(id_col), text).alias("row_key"),
-                       F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"),
-                       F.col(id_col).alias("id"), text.alias("text"))
+                       F.col(id_col).cast("long").alias("id"), text.alias("text"),
+                       F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     anchors = rows.select("row_key", "text").mapInArrow(
         _anchors(width), "anchor long, row_key long, place int")
     times = F.count("*").over(Window.partitionBy("anchor"))
@@ -158,7 +160,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
             .select("row_key", F.when(F.col("place") < 0, -1 - F.col("place"))
                     .otherwise(F.col("place")).alias("place"))
             .groupBy("row_key").agg(F.collect_list("place").alias("places")))
-    windows = (rows.join(hits, "row_key").select("row_key", "doc", "text", "places")
+    windows = (rows.join(hits, "row_key").select("row_key", "id", "text", "carried", "places")
                .mapInArrow(_windows(width),
                            "window long, row_key long, doc long, start int, known int"))
     own = F.struct("doc", "start")
@@ -167,11 +169,11 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
                .groupBy("row_key").agg(F.collect_list(F.struct(
                    "start", F.greatest("known", F.lit(1)).alias("count"))).alias("runs")))
     none = F.array().cast("array<struct<start:int,count:int>>")
-    kind = rows.schema["id"].dataType.simpleString()
+    fields = [rows.schema["id"], rows.schema["carried"], StructField("kept", StringType()),
+              StructField("n_words", LongType()), StructField("n_removed", LongType())]
     return (rows.join(repeats, "row_key", "left")
-            .select("id", "text", F.coalesce("runs", none).alias("runs"))
-            .mapInArrow(_kept(width), f"id {kind}, kept string, n_words long, n_removed long")
-            .withColumnRenamed("id", id_col))
+            .select("id", "carried", "text", F.coalesce("runs", none).alias("runs"))
+            .mapInArrow(_kept(width), StructType(fields)).withColumnRenamed("id", id_col))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
