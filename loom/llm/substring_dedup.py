@@ -74,7 +74,9 @@ def _windows(width: int):
             np.add.at(near, at + 1, -1)
             place = _ranges(np.zeros(len(sizes), np.int64), sizes)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            at = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (place + width <= sizes[row]))
+            copy = part.column(part.schema.get_field_index("copy")).to_numpy(zero_copy_only=False)
+            at = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (place + width <= sizes[row])
+                                & ~copy[row])
             code = window_hashes(words.hash, width)[at]
             doc = part.column(1).fill_null(LAST).to_numpy(zero_copy_only=False)[row[at]]
             start = place[at]
@@ -91,12 +93,18 @@ def _windows(width: int):
             run = np.diff(np.r_[heads, len(seen)])
             pick = np.r_[np.flatnonzero(~later), seen[heads]]
             count = np.r_[np.zeros(len(at) - len(seen), np.int64), run].astype(np.int32)
-            keys = part.column(0).to_numpy(zero_copy_only=False)[row[at[pick]]]
+            all_keys = part.column(0).to_numpy(zero_copy_only=False)
+            keys = all_keys[row[at[pick]]]
             sent = np.where(count > 0, mix(keys.view(np.uint64) + start[pick].astype(np.uint64)),
                             code[pick])
+            # a copy of a whole earlier text is one run from its first word on
+            again = np.flatnonzero(copy & (sizes >= width))
+            none = np.zeros(len(again), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sent.view(np.int64)), pa.array(keys), pa.array(doc[pick]),
-                 pa.array(start[pick].astype(np.int32)), pa.array(count)],
+                [pa.array(np.r_[sent.view(np.int64), all_keys[again]]),
+                 pa.array(np.r_[keys, all_keys[again]]), pa.array(np.r_[doc[pick], none]),
+                 pa.array(np.r_[start[pick], none].astype(np.int32)),
+                 pa.array(np.r_[count, sizes[again] - width + 1].astype(np.int32))],
                 names=["window", "row_key", "doc", "start", "known"])
 
     return find
@@ -160,7 +168,14 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
             .select("row_key", F.when(F.col("place") < 0, -1 - F.col("place"))
                     .otherwise(F.col("place")).alias("place"))
             .groupBy("row_key").agg(F.collect_list("place").alias("places")))
-    windows = (rows.join(hits, "row_key").select("row_key", "id", "text", "carried", "places")
+    # a copy of a whole text needs no windows: the first such text stands for it
+    named = rows.select("row_key", F.coalesce("id", F.lit(LAST)).alias("doc"),
+                        F.xxhash64("text").alias("text_key"), F.hash("text").alias("more"))
+    firsts = named.groupBy("text_key", "more").agg(F.min("doc").alias("first"))
+    copies = (named.join(firsts, ["text_key", "more"]).where("doc > first")
+              .select("row_key", F.lit(True).alias("copy")).distinct())
+    hits = hits.join(copies, "row_key", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    windows = (rows.join(hits, "row_key").select("row_key", "id", "text", "carried", "places", "copy")
                .mapInArrow(_windows(width),
                            "window long, row_key long, doc long, start int, known int"))
     own = F.struct("doc", "start")
