@@ -23,7 +23,7 @@ from loom.llm.text_words import mix, window_hashes, words_of
 WIDTH = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
-SLICE = 1_500_000
+SLICE = 4_000_000
 LAST = 2**63 - 1
 
 
@@ -41,7 +41,8 @@ def _anchors(width: int):
             sizes = np.diff(words.bounds)
             place = _ranges(np.zeros(len(sizes), np.int64), sizes)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            at = np.flatnonzero(in_cover[place % PERIOD] & (place + length <= sizes[row]))
+            at = np.flatnonzero(in_cover[place % PERIOD] & (place + length <= sizes[row])
+                                & (sizes[row] >= width))
             code = window_hashes(words.hash, length)[at]
             _, first, which, times = np.unique(code, return_index=True, return_inverse=True,
                                                return_counts=True)
@@ -103,9 +104,9 @@ def _windows(width: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.r_[sent.view(np.int64), all_keys[again]]),
                  pa.array(np.r_[keys, all_keys[again]]), pa.array(np.r_[doc[pick], none]),
-                 pa.array(np.r_[start[pick], none].astype(np.int32)),
-                 pa.array(np.r_[count, sizes[again] - width + 1].astype(np.int32))],
-                names=["window", "row_key", "doc", "start", "known"])
+                 pa.array(np.r_[count.astype(np.int64) << 32 | start[pick],
+                                (sizes[again] - width + 1) << 32])],
+                names=["window", "row_key", "doc", "run"])
 
     return find
 
@@ -177,12 +178,16 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     hits = hits.join(copies, "row_key", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     windows = (rows.join(hits, "row_key").select("row_key", "id", "text", "carried", "places", "copy")
                .mapInArrow(_windows(width),
-                           "window long, row_key long, doc long, start int, known int"))
-    own = F.struct("doc", "start")
+                           "window long, row_key long, doc long, run long"))
+    # a run holds its first window's start, and above 32 bits its settled windows (0: one, open)
+    own = F.struct("doc", "run")
+    known = F.shiftright("run", 32)
+    start = F.col("run").bitwiseAND(F.lit(2**32 - 1)).cast("int")
     repeats = (windows.withColumn("first", F.min(own).over(Window.partitionBy("window")))
-               .where((F.col("known") > 0) | (F.col("first") < own))
+               .where((known > 0) | (F.col("first") < own))
                .groupBy("row_key").agg(F.collect_list(F.struct(
-                   "start", F.greatest("known", F.lit(1)).alias("count"))).alias("runs")))
+                   start.alias("start"), F.greatest(known, F.lit(1)).cast("int").alias("count"))
+               ).alias("runs")))
     none = F.array().cast("array<struct<start:int,count:int>>")
     fields = [rows.schema["id"], rows.schema["carried"], StructField("kept", StringType()),
               StructField("n_words", LongType()), StructField("n_removed", LongType())]
