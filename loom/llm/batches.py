@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loom.sources.tables import read_table
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 Made = TypeVar("Made")
 
 

@@ -149,10 +149,13 @@ def train_language_model(docs: DataFrame, label_col: str = "lang", id_col: str =
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.col(label_col).alias("lang"))
             .where(F.col("lang").isNotNull() & F.col("text").isNotNull()))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    draw = F.pmod(F.xxhash64("id"), F.lit(2**30)) / 2**30
-    near = (rows.join(sizes, "lang").withColumn("draw", draw)
-            .where(F.col("draw") * F.col("rows") < 1.5 * rows_per_language + 20))
+    # one number per language, as the model has one row of weights for each
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows")).collect()
+    if not sizes:
+        return None
+    size = F.create_map(*[F.lit(v) for r in sizes for v in (r["lang"], r["rows"])])
+    near = (rows.withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(2**30)) / 2**30)
+            .where(F.col("draw") * size[F.col("lang")] < 1.5 * rows_per_language + 20))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", F.xxhash64("text")))
     sample = (near.withColumn("place", place).where(F.col("place") <= rows_per_language)
               .select("lang", "text", "draw"))
@@ -173,7 +176,7 @@ def train_language_model(docs: DataFrame, label_col: str = "lang", id_col: str =
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))], pa.binary())],
                                              names=["model"])
 
-    made = sample.coalesce(1).mapInArrow(learn, "model binary").collect()
+    made = sample.repartition(1).mapInArrow(learn, "model binary").collect()
     return Model(*pickle.loads(made[0]["model"])) if made else None
 
 

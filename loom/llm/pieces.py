@@ -15,8 +15,8 @@ from sentencepiece import sentencepiece_model_pb2
 from loom.llm.batches import per_process, read_documents, slices
 
 SPACE = "▁"
-UNITS_KEPT = 400_000
-UNITS_AT_ONCE = 50_000
+UNITS_KEPT = 250_000
+UNITS_AT_ONCE = 25_000
 # pieces hold spaces only at their front, so a space after a letter always ends a unit
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 NONE = np.iinfo(np.int32).max

@@ -23,7 +23,7 @@ from loom.llm.text_words import mix, window_hashes, words_of
 WIDTH = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
-SLICE = 4_000_000
+SLICE = 2_000_000
 LAST = 2**63 - 1
 
 

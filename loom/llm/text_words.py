@@ -41,10 +41,11 @@ def words_of(texts: list[str]) -> Words:
     start = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     end = np.flatnonzero(~space[:-1] & space[1:]) + 1
     if len(start):
-        body = np.arange(start[0], len(raw))
-        place = body - np.repeat(start, np.diff(np.r_[start, len(raw)]))  # from its word's start on
-        value = _BYTES[raw[start[0]:]] * powers(int((end - start).max()) + 1)[
-            np.minimum(place, int((end - start).max()))]
+        longest = int((end - start).max())
+        place = np.arange(start[0], len(raw), dtype=np.int32)  # of each byte in its word
+        place -= np.repeat(start.astype(np.int32), np.diff(np.r_[start, len(raw)]))
+        value = powers(longest + 1)[np.minimum(place, longest, out=place)]
+        value *= _BYTES[raw[start[0]:]]
         code = mix(np.add.reduceat(value, start - start[0]))
     else:
         code = np.zeros(0, np.uint64)

@@ -14,8 +14,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import regex
 
-CHUNKS_KEPT = 400_000
-CHUNKS_AT_ONCE = 50_000
+CHUNKS_KEPT = 250_000
+CHUNKS_AT_ONCE = 25_000
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE = regex.compile(r"\p{White_Space}+")
 NO_RANK = np.iinfo(np.int32).max
