@@ -53,8 +53,9 @@ def _anchors(width: int):
             away[first] = False
             sent[away] = mix(code[away] + at[away].astype(np.uint64) + np.uint64(1))
             keys = part.column(0).to_numpy(zero_copy_only=False)
+            # 48 bits are enough: a chance match only costs a comparison in full
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sent.view(np.int64)), pa.array(keys[row[at]]),
+                [pa.array((sent >> np.uint64(16)).view(np.int64)), pa.array(keys[row[at]]),
                  pa.array(np.where(known, -1 - place[at], place[at]).astype(np.int32))],
                 names=["anchor", "row_key", "place"])
 
