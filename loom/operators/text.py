@@ -290,25 +290,24 @@ def mean_pooled_embeddings(docs: DataFrame, key: str, text: str, tokenize, embed
                            boundary: tuple = ()) -> DataFrame:
     """One vector per text: the mean of its token vectors, boundary tokens left out.
 
-    ``tokenize`` maps a text to token ids; ``embed`` maps a list of token-id
-    lists to a list of (tokens x dims) arrays (one encoder call per Arrow
-    batch).  Ids in ``boundary`` (start, end, padding) are dropped before
+    ``tokenize`` maps a text to windows of token ids that the encoder can take,
+    which together cover the whole text; ``embed`` maps a list of token-id
+    lists to a list of (tokens x dims) arrays (one encoder call per text).  Ids in ``boundary`` (start, end, padding) are dropped before
     averaging.  Blank texts get a null vector.
     """
     skip = set(boundary)
 
     @pandas_udf(T.ArrayType(T.DoubleType()))
     def pool(texts: pd.Series) -> pd.Series:
-        ids = [tokenize(t) if isinstance(t, str) and t.strip() else [] for t in texts]
-        vecs = embed([i for i in ids if i]) if any(ids) else []
-        out, it = [], iter(vecs)
-        for i in ids:
-            if not i:
-                out.append(None)
-                continue
-            v = np.asarray(next(it), dtype=float)
-            keep = [j for j, t in enumerate(i) if t not in skip]
-            out.append(v[keep].mean(axis=0).tolist() if keep else None)
+        out = []
+        for text in texts:
+            windows = tokenize(text) if isinstance(text, str) and text.strip() else []
+            total, tokens = 0.0, 0
+            for ids, vectors in zip(windows, embed(windows) if windows else []):
+                keep = [j for j, t in enumerate(ids) if t not in skip]
+                total = total + np.asarray(vectors, dtype=float)[keep].sum(axis=0)
+                tokens += len(keep)
+            out.append((total / tokens).tolist() if tokens else None)
         return pd.Series(out)
 
     return docs.select(key, pool(F.col(text)).alias("embedding"))

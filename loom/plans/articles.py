@@ -343,8 +343,7 @@ def summary_scoring_job(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or output_dir(spark, "summary_scoring_job")
     a = normalised(spark, root).filter(
-        F.col("text").isNotNull() & (F.trim("text") != "") &
-        F.col("summary").isNotNull() & (F.trim("summary") != ""))
+        F.col("clean_text").rlike(r"\S") & F.col("summary").rlike(r"\S"))
     a.select("article_id", "clean_text", "summary").write.parquet(f"{out}/articles")
     a = spark.read.parquet(f"{out}/articles")
     lead = F.array_join(F.slice(F.split("clean_text", r"(?<=[.?])\s+", 4), 1, 3), " ")

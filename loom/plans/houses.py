@@ -47,7 +47,8 @@ def price_by_area_decile(spark: SparkSession, root: str) -> DataFrame:
     g = hb.groupBy("bin").agg(F.avg("sale_price").alias("mean_price"),
                               F.count("*").alias("n")).join(med, "bin", "left")
     return g.select("bin", F.element_at(arr, F.col("bin")).alias("lo"),
-                    F.element_at(arr, F.col("bin") + 1).alias("hi"),
+                    F.coalesce(F.try_element_at(arr, F.col("bin") + 1),
+                               F.element_at(arr, F.col("bin"))).alias("hi"),
                     "mean_price", "median_price", "n")
 
 

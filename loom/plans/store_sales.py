@@ -256,7 +256,7 @@ def weekday_yearly_forecast(d: DataFrame, cutoff: DataFrame, horizon: int,
             .join(ly, KEYS, "left")
             .join(past, ["store_id", "_ly_ds"], "left"))
     factor = F.when((F.col("_nly") == span) & (F.col("_lvl") > 0) & F.col("_sm7").isNotNull(),
-                    F.col("_sm7") / F.col("_lvl")).otherwise(F.lit(1.0))
+                    F.greatest(F.col("_sm7") / F.col("_lvl"), F.lit(0.0))).otherwise(F.lit(1.0))
     f = f.withColumn("_factor", factor) \
          .withColumn("forecast", F.coalesce(F.col("_prof"), F.lit(0.0)) * F.col("_factor"))
     half = z * F.coalesce(F.col("_sd"), F.lit(0.0)) * F.col("_factor")

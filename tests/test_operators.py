@@ -407,7 +407,7 @@ def test_mean_pooling_drops_boundary_tokens(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "   "), (3, "c")], "id long, t string")
     ids = {"a": 5, "b": 7, "c": 9}
     got = text.mean_pooled_embeddings(
-        docs, "id", "t", lambda s: [0] + [ids[w] for w in s.split()] + [1],
+        docs, "id", "t", lambda s: [[0] + [ids[w] for w in s.split()] + [1]],
         lambda batch: [np.array([[t, 2 * t] for t in b], float) for b in batch],
         boundary=(0, 1))
     out = {r["id"]: r["embedding"] for r in got.collect()}
