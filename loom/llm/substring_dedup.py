@@ -23,7 +23,7 @@ from loom.llm.text_words import mix, window_hashes, words_of
 WIDTH = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
-SLICE = 2_000_000
+SLICE = 3_000_000
 LAST = 2**63 - 1
 
 
@@ -172,9 +172,9 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
             .groupBy("row_key").agg(F.collect_list("place").alias("places")))
     # a copy of a whole text needs no windows: the first such text stands for it
     named = rows.select("row_key", F.coalesce("id", F.lit(LAST)).alias("doc"),
-                        F.xxhash64("text").alias("text_key"), F.hash("text").alias("more"))
-    firsts = named.groupBy("text_key", "more").agg(F.min("doc").alias("first"))
-    copies = (named.join(firsts, ["text_key", "more"]).where("doc > first")
+                        F.xxhash64("text").alias("text_key"))
+    firsts = named.groupBy("text_key").agg(F.min("doc").alias("first"))
+    copies = (named.join(firsts, "text_key").where("doc > first")
               .select("row_key", F.lit(True).alias("copy")).distinct())
     hits = hits.join(copies, "row_key", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     windows = (rows.join(hits, "row_key").select("row_key", "id", "text", "carried", "places", "copy")
