@@ -99,7 +99,7 @@ def trigram_query(pattern: str) -> Query:
 def trigram_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings (trigram, text_key): each listed trigram with the texts that hold it.
 
-    ``texts`` has text_key, a hash of the text, and text.  Letters count in
+    ``texts`` has text_key, a hash of the row, and text.  Letters count in
     either case.
     """
     low = texts.select("text_key", F.lower("text").alias("low"))
@@ -153,7 +153,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     other input columns are not returned.
     """
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    # the id takes part, so that copies of one text do not meet in one task
+    rows = rows.withColumn("text_key", F.xxhash64(id_col, "text"))
     queries = {r.kind: trigram_query(r.pattern) for r in RULES}
     indexed = {k: q for k, q in queries.items() if q != ALL}
     index = trigram_index(rows, sorted({t for q in indexed.values() for s in q for t in s}))
