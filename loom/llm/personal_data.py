@@ -44,6 +44,7 @@ _DISGUISE = re.compile(
     "(?P<at>" + _BRACKETED.format("(?:at|@)") + r"|(?<=\w) at (?=[\w-]+(?: dot | ?[\[({<] ?dot)))"
     "|(?P<dot>" + _BRACKETED.format(r"(?:dot|\.)") + r"|(?<=\w) dot (?=\w))"
     r"|(?P<plus>\bplus (?=[0-9]|" + _WORD + r"\b))|(?P<gone>[" + _INVISIBLE + "])", re.I)
+_HINT = re.compile(_BRACKETED.format(r"(?:at|@|\.)") + "|plus [0-9]")
 _PUT = {"at": "@", "dot": ".", "plus": "+", "gone": ""}
 
 
@@ -112,8 +113,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     in English words, and "at", "dot" and "plus" in words or brackets.
     """
     low = text.lower()
-    if not ("dot" in low or any(b in text for b in ("[@", "(@", "{@", "<@", "[.", "(.", "{.", "<."))
-            or not text.isascii() and _ODD_LETTER.search(text)
+    if not ("dot" in low or _HINT.search(low) or not text.isascii() and _ODD_LETTER.search(text)
             or _TWO_WORDS.search(low) and _SPELLED.search(text)):
         return []
     shown, places = _reveal(text)

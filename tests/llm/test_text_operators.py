@@ -84,6 +84,8 @@ def test_plain_personal_data_matches_expressions():
 
 @pytest.mark.parametrize(("text", "hidden"), [  # identifiers made up for the test
     ("mail john dot doe at example dot com now", "mail [EMAIL] now"),
+    ("write to john (at) example.com now", "write to [EMAIL] now"),
+    ("ring plus 44 20 7946 0958 now", "ring [PHONE] now"),
     ("x [at] y (dot) com", "[EMAIL]"),
     ("joe@еxаmple.com", "[EMAIL]"),
     ("call plus one two three four five six seven eight nine zero", "call [PHONE]"),
