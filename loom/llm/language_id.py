@@ -168,7 +168,8 @@ def train_language_model(docs: DataFrame, label_col: str = "lang", id_col: str =
             for lang, draw, counts in zip(part.column(0).to_pylist(), part.column(2).to_pylist(),
                                           ngram_counts(texts, letters)):
                 if counts is not None:
-                    seen.append((draw, lang, *_features(counts, idf)))
+                    at, x = _features(counts, idf)
+                    seen.append((draw, lang, at.astype(np.uint16), x.astype(np.float32)))
         if seen:
             languages = sorted({s[1] for s in seen})
             seen.sort(key=lambda s: s[:2])

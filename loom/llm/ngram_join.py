@@ -32,6 +32,7 @@ DEPTH = 3
 BUCKET = 100
 SLICE = 1_000_000
 COLUMNS_AT_ONCE = 4096
+NODES_AT_ONCE = 10_000
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, POSITIONS, dtype=np.uint32) * 2 + 1
 
 
@@ -103,8 +104,8 @@ def _children(first_level: bool, runs: int, threshold: float):
             else:
                 node = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
                 row = np.arange(len(sketch))
-            for at in range(0, len(node), 50_000):
-                own = node[at:at + 50_000]
+            for at in range(0, len(node), NODES_AT_ONCE):
+                own = node[at:at + NODES_AT_ONCE]
                 which, where = np.nonzero(
                     mix(own[:, None] * np.uint64(0xD1342543DE82EF95) + position + np.uint64(1)) < share)
                 source = row[at + which]
@@ -171,13 +172,13 @@ def _exact(threshold: float):
         for table in whole_buckets(batches, rows=2000):
             bucket, classes = table["bucket"].to_numpy(), table["class"].to_numpy()
             copies, side = table["copies"].to_numpy(), table["side"].to_numpy()
-            sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
             starts = np.r_[np.flatnonzero(np.r_[True, np.diff(bucket) != 0]), len(bucket)]
             rows, first = np.zeros(len(bucket), np.int64), classes.copy()
             for a, z in zip(starts, starts[1:]):
                 if z - a < 2:
                     continue
-                both, size = _shared(sets[a:z]), np.array([len(s) for s in sets[a:z]], np.float64)
+                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"][a:z]]
+                both, size = _shared(sets), np.array([len(s) for s in sets], np.float64)
                 linked = both >= threshold * (size[:, None] + size - both) - 1e-6
                 np.fill_diagonal(linked, False)
                 if side[a:z].any():

@@ -127,9 +127,11 @@ def _kept(width: int):
             gone = np.cumsum(covered)[:-1] > 0
             stay = np.flatnonzero(~gone)
             # each kept word with the one character after it, which becomes the space between words
-            length = words.end[stay] - words.start[stay] + 1
-            raw = words.raw[_ranges(words.start[stay], length)]
-            ends = np.cumsum(length)
+            inside = np.zeros(len(words.raw) + 1, np.int8)
+            inside[words.start[stay]] = 1
+            inside[words.end[stay] + 1] -= 1
+            raw = words.raw[np.cumsum(inside, dtype=np.int8)[:-1] > 0]
+            ends = np.cumsum(words.end[stay] - words.start[stay] + 1)
             raw[ends - 1] = 32
             joined = raw.tobytes()
             bounds = np.r_[0, ends][np.searchsorted(stay, words.bounds)].tolist()

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+AT_ONCE = 200_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -33,6 +34,22 @@ def powers(n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(max(n - 1, 0), _ODD)], dtype=np.uint64)
 
 
+def _word_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each word's bytes, made for about ``AT_ONCE`` bytes at a time to save memory."""
+    code = np.zeros(len(start), np.uint64)
+    power = powers(int((end - start).max(initial=0)))
+    a = 0
+    while a < len(start):
+        z = max(int(np.searchsorted(start, start[a] + AT_ONCE)), a + 1)
+        part, first = raw[start[a]:end[z - 1]], start[a:z] - start[a]
+        # of each byte in its word; bytes between words count nothing
+        place = np.arange(len(part)) - np.repeat(first, np.diff(np.r_[first, len(part)]))
+        value = power[np.minimum(place, len(power) - 1)] * _BYTES[part]
+        code[a:z] = mix(np.add.reduceat(value, first))
+        a = z
+    return code
+
+
 def words_of(texts: list[str]) -> Words:
     """The runs of characters other than ASCII white space."""
     parts = [t.encode("utf-8", "surrogatepass") for t in texts]
@@ -40,15 +57,7 @@ def words_of(texts: list[str]) -> Words:
     space = _SPACE[raw]
     start = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     end = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    if len(start):
-        longest = int((end - start).max())
-        place = np.arange(start[0], len(raw), dtype=np.int32)  # of each byte in its word
-        place -= np.repeat(start.astype(np.int32), np.diff(np.r_[start, len(raw)]))
-        value = powers(longest + 1)[np.minimum(place, longest, out=place)]
-        value *= _BYTES[raw[start[0]:]]
-        code = mix(np.add.reduceat(value, start - start[0]))
-    else:
-        code = np.zeros(0, np.uint64)
+    code = _word_hashes(raw, start, end)
     text_start = np.cumsum([1, *[len(p) + 1 for p in parts]])
     return Words(raw, start, end, code, np.searchsorted(start, text_start))
 
