@@ -6,9 +6,9 @@ micro-batch, and keep exactly-once results across restarts:
 * Exact repeats are dropped by ``dropDuplicates`` whose state lives in the
   query's checkpoint, so a repeat is caught however late it arrives.
 * Daily units: each micro-batch's new rows are summed per (store, day) into
-  a delta folder named by the batch id.  A batch replayed after a failure
-  finds its delta already committed and skips it, and the daily table is the
-  sum of all deltas.  Rows logged eight or more days after their event day
+  a delta folder named by the batch id and the attempt.  A batch replayed after
+  a failure finds its delta already committed and skips it; half-written
+  attempts are never read.  The daily table is the sum of all committed deltas.  Rows logged eight or more days after their event day
   are counted as late and left out of the units.
 * Agent actions go to a file sink, whose commit log makes the append
   exactly-once.
@@ -16,6 +16,8 @@ micro-batch, and keep exactly-once results across restarts:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,12 @@ from loom.sources.tables import read_table_stream
 TILL_FMT = "dd.MM.yyyy"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """The completely written folders that match ``pattern``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(pattern + "/_SUCCESS")
+    return [s.getPath().getParent().toString() for s in p.getFileSystem(conf).globStatus(p) or []]
 
 
 def daily_deltas(rows: DataFrame, late_days: int = 8) -> DataFrame:
@@ -48,28 +51,32 @@ def daily_deltas(rows: DataFrame, late_days: int = 8) -> DataFrame:
 
 def store_daily_units_stream(spark: SparkSession, root: str, out: str | None = None,
                              late_days: int = 8) -> DataFrame:
-    """Daily units, lines and revenue per store from till rows read as a stream."""
+    """Daily units, lines and revenue per store from till rows read as a stream.
+
+    A run with the ``out`` of an earlier one goes on where that one stopped.
+    Each run adds a row with the number of late rows so far to ``late_rows``.
+    """
     out = out or output_dir(spark, "store_daily_units_stream")
     src = read_table_stream(spark, root, "shop_sales")
     distinct = src.dropDuplicates()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         target = f"{out}/deltas/batch={batch_id}"
-        if _committed(spark, target):
-            return
-        daily_deltas(batch, late_days).write.parquet(target)
+        if not _committed(spark, f"{target}/attempt=*"):
+            daily_deltas(batch, late_days).write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     q = (distinct.writeStream.outputMode("append").foreachBatch(commit)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     table = daily_table(spark, out)
-    table.agg(F.sum("late").alias("late_rows")).write.parquet(f"{out}/late_rows")
+    (table.agg(F.sum("late").alias("late_rows"), F.current_timestamp().alias("counted_at"))
+          .write.mode("append").parquet(f"{out}/late_rows"))
     return table.filter(F.col("lines") > 0).select("store_id", "day", "units", "lines", "revenue")
 
 
 def daily_table(spark: SparkSession, out: str) -> DataFrame:
     """All committed deltas summed per (store, day), with the late-row count."""
-    d = spark.read.parquet(f"{out}/deltas")
+    d = spark.read.parquet(*_committed(spark, f"{out}/deltas/batch=*/attempt=*"))
     return d.groupBy("store_id", "day").agg(F.sum("units").alias("units"),
                                             F.sum("lines").alias("lines"),
                                             F.sum("revenue").alias("revenue"),
