@@ -359,17 +359,17 @@ def summary_scoring_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 def article_topics(spark: SparkSession, root: str, k: int = 10, words: int = 10,
-                   vocab_size: int = 20000, out: str | None = None) -> DataFrame:
+                   out: str | None = None) -> DataFrame:
     """Ten LDA topics over the clean article tokens, with their top words and weights.
 
-    Term counts come from Spark's CountVectorizer (terms in at least two
-    articles, the 20,000 most frequent), topics from online variational
-    LDA; each article's topic mixture is written beside the topic table.
+    Every word counts: the vocabulary is as large as the number of different
+    words.  Topics come from online variational LDA; each article's topic
+    mixture is written beside the topic table.
     """
     out = out or output_dir(spark, "article_topics")
     docs = article_clean_tokens(spark, root, out=f"{out}/tokens")
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size,
-                         minDF=2.0).fit(docs)
+    n_words = docs.select(F.explode("tokens")).distinct().count()
+    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=max(n_words, 1)).fit(docs)
     x = cv.transform(docs)
     lda = LDA(k=k, maxIter=20, optimizer="online", seed=42, featuresCol="counts").fit(x)
     vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
@@ -390,12 +390,14 @@ def article_word_vectors(spark: SparkSession, root: str, size: int = 300, seeds:
     """Word vectors (skip-gram, 300 dimensions) and the nearest words to seed words.
 
     Seeds are the most frequent clean tokens (stopwords removed); the word
-    vectors are written as a table.
+    vectors, one for every word, are written as a table.  Every core trains on
+    a part of the articles.
     """
     out = out or output_dir(spark, "article_word_vectors")
     docs = article_clean_tokens(spark, root, out=f"{out}/tokens")
-    model = Word2Vec(vectorSize=size, minCount=5, seed=42, inputCol="tokens",
-                     outputCol="doc_vector", maxIter=1).fit(docs)
+    model = Word2Vec(vectorSize=size, minCount=1, seed=42, inputCol="tokens",
+                     outputCol="doc_vector", maxIter=1,
+                     numPartitions=spark.sparkContext.defaultParallelism).fit(docs)
     vectors = model.getVectors()
     vectors.write.parquet(f"{out}/vectors")
     top = (docs.select(F.explode("tokens").alias("word")).groupBy("word").count()

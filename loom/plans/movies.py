@@ -212,24 +212,31 @@ def title_fuzzy_lookup(spark: SparkSession, root: str, threshold: float = 0.7) -
                  .select(F.col("a").alias("movie_id"), F.col("b").alias("match_id"), "score"))
 
 
-def collaborative_recommendations(spark: SparkSession, root: str, k: int = 5,
-                                  rank: int = 50) -> DataFrame:
-    """Top k films per user from ALS user and film factors trained on current ratings."""
-    cur = latest_ratings(distinct_ratings(spark, root))
+def rating_factors(cur: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
+    """ALS factors of current ratings: (user_id, f) and (movie_id, f)."""
     users = global_position(cur.select("user_id").distinct(), ["user_id"], name="uid")
     films = global_position(cur.select("movie_id").distinct(), ["movie_id"], name="iid")
     coded = (cur.join(users, "user_id").join(films, "movie_id")
                 .select(F.col("uid").cast("int"), F.col("iid").cast("int"), "rating"))
-    als = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="uid", itemCol="iid",
-              ratingCol="rating", coldStartStrategy="drop", seed=SEED)
-    model = als.fit(coded)
-    recs = model.recommendForAllUsers(k)
-    flat = recs.select("uid", F.posexplode("recommendations").alias("pos", "r")) \
-               .select("uid", (F.col("pos") + 1).cast("int").alias("rank"),
-                       F.col("r.iid").alias("iid"), F.col("r.rating").cast("double").alias("score"))
-    return (flat.join(users.withColumn("uid", F.col("uid").cast("int")), "uid")
-                .join(films.withColumn("iid", F.col("iid").cast("int")), "iid")
-                .select("user_id", "rank", "movie_id", "score"))
+    model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="uid", itemCol="iid",
+                ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(coded)
+    return (model.userFactors.join(users.withColumn("id", F.col("uid").cast("int")), "id")
+                 .select("user_id", F.col("features").alias("f")),
+            model.itemFactors.join(films.withColumn("id", F.col("iid").cast("int")), "id")
+                 .select("movie_id", F.col("features").alias("f")))
+
+
+def collaborative_recommendations(spark: SparkSession, root: str, k: int = 5,
+                                  rank: int = 50) -> DataFrame:
+    """Top k unrated films per user from ALS user and film factors trained on current ratings."""
+    cur = latest_ratings(distinct_ratings(spark, root))
+    users, films = rating_factors(cur, rank)
+    vector = F.transform("f", lambda x: x.cast("double")).alias("v")
+    top = top_k_dot(users.select(F.col("user_id").alias("user"), vector),
+                    films.select(F.col("movie_id").alias("item"), vector),
+                    cur.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item")), k)
+    return top.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"),
+                      "score")
 
 
 # Reference statement (DuckDB dialect) for the genre-profile recommendations.
@@ -504,16 +511,7 @@ def hybrid_recommendations(spark: SparkSession, root: str, k: int = 5, rank: int
     :func:`loom.operators.neighbours.top_k_dot`); rated films are left out.
     """
     cur = latest_ratings(distinct_ratings(spark, root))
-    users = global_position(cur.select("user_id").distinct(), ["user_id"], name="uid")
-    films = global_position(cur.select("movie_id").distinct(), ["movie_id"], name="iid")
-    coded = (cur.join(users, "user_id").join(films, "movie_id")
-                .select(F.col("uid").cast("int"), F.col("iid").cast("int"), "rating"))
-    model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="uid", itemCol="iid",
-                ratingCol="rating", coldStartStrategy="drop", seed=SEED).fit(coded)
-    uf = model.userFactors.join(users.withColumn("id", F.col("uid").cast("int")), "id") \
-              .select("user_id", F.col("features").alias("f"))
-    itf = model.itemFactors.join(films.withColumn("id", F.col("iid").cast("int")), "id") \
-               .select("movie_id", F.col("features").alias("f"))
+    uf, itf = rating_factors(cur, rank)
     cat = parse_catalog(read_table(spark, root, "movies"))
     tags = sorted(r[0] for r in cat.select(F.explode(F.array_distinct("genres"))).distinct()
                   .collect())

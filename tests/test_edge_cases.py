@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loom.operators.text import mean_pooled_embeddings
-from loom.plans import documents, houses, store_sales
+from loom.plans import documents, houses, images, movies, store_sales
 
 
 def write(spark, folder, name, rows, schema):
@@ -50,6 +50,30 @@ def test_every_word_of_a_long_text_counts(spark):
     assert got[3] is None
 
 
+def test_photo_positions_run_on_over_files(spark, tmp_path):
+    rows = [(i, "u", 1.0, "ok", 1, 1, 1, bytes([i])) for i in range(7)]
+    photos = spark.createDataFrame(
+        rows, "product_id long, url string, price double, status string, height int, width int, "
+              "channels int, pixels binary")
+    photos.repartition(3).write.parquet(f"{tmp_path}/product_images.parquet")
+    found = images.fetches(spark, str(tmp_path)).select("row_pos", "product_id")
+    stored = spark.read.parquet(f"{tmp_path}/product_images.parquet").select(
+        "product_id", "_metadata.file_path", "_metadata.row_index").toPandas()
+    want = stored.sort_values(["file_path", "row_index"])["product_id"].tolist()
+    assert [tuple(r) for r in sorted(found.collect())] == list(enumerate(want))
+
+
+def test_rated_films_are_not_recommended(spark, tmp_path):
+    rows = [(u, m, float(1 + (u * m) % 5), 1_600_000_000 + u * 100 + m)
+            for u in range(1, 9) for m in range(1, 13) if (u + m) % 3]
+    folder = write(spark, tmp_path, "ratings", rows,
+                   "user_id long, movie_id long, rating double, timestamp long")
+    found = {(r["user_id"], r["movie_id"])
+             for r in movies.collaborative_recommendations(spark, folder, rank=4).collect()}
+    every = {(u, m) for u in range(1, 9) for m in range(1, 13)}
+    assert found == every - {r[:2] for r in rows}
+
+
 def test_forecast_band_holds_after_a_week_of_returns(spark, tmp_path):
     """A year ago more units came back than were sold in one week; the band stays in order."""
     days = pd.date_range("2022-01-01", "2023-12-31")
