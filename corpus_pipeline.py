@@ -28,8 +28,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The classifier learns from the labels in ``docs``.  Rejected are texts
     without a letter and those for which no language is more likely than all others together.
+    Without any label to learn from, every text with a letter stays.
     """
-    found = language_columns(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_columns(docs, model)
     return found.where(F.col("score") >= LEAST_SCORE).select(docs.columns)
 
 
