@@ -37,6 +37,9 @@ _NUMBERS = {w: str(i) for i, w in enumerate(
     "zero one two three four five six seven eight nine".split())}
 _WORD = "(?:" + "|".join(_NUMBERS) + ")"
 _SPELLED = re.compile(rf"\b{_WORD}(?:[ ,-]+{_WORD}){{3,}}\b", re.I)
+_PART = rf"(?:{_WORD}(?:[ ,-]+{_WORD}){{0,2}}|[0-9]{{1,3}})"
+_DOT = r"(?: dot |\.| ?[\[({<] ?(?:dot|\.) ?[\])}>] ?)"
+_SPELLED_IP = re.compile(rf"\b{_PART}(?:{_DOT}{_PART}){{3}}\b", re.I)
 _TWO_WORDS = re.compile(f"{_WORD}[ ,-]+{_WORD}")
 _ONE_WORD = re.compile(_WORD, re.I)
 _BRACKETED = r" ?[\[({{<] ?{} ?[\])}}>] ?"
@@ -93,6 +96,12 @@ def _reveal(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
         words = [*_ONE_WORD.finditer(text, *run.span())]
         edits += [(m.start(), m.end(), _NUMBERS[m[0].lower()]) for m in words]
         edits += [(a.end(), b.start(), " ") for a, b in pairwise(words) if b.start() - a.end() > 1]
+    for address in _SPELLED_IP.finditer(text):
+        words = [*_ONE_WORD.finditer(text, *address.span())]
+        edits += [(m.start(), m.end(), _NUMBERS[m[0].lower()]) for m in words]
+        # the digits of one part belong together
+        edits += [(a.end(), b.start(), "") for a, b in pairwise(words)
+                  if not text[a.end():b.start()].strip(" ,-")]
     edits += [(*m.span(), _PUT[m.lastgroup]) for m in _DISGUISE.finditer(text)]
     out, places, at, length = [], [], 0, 0
     for start, end, put in sorted(edits):

@@ -87,6 +87,9 @@ def test_plain_personal_data_matches_expressions():
     ("write to john (at) example.com now", "write to [EMAIL] now"),
     ("ring plus 44 20 7946 0958 now", "ring [PHONE] now"),
     ("x [at] y (dot) com", "[EMAIL]"),
+    ("host one nine two dot one six eight dot zero dot one is up", "host [IP] is up"),
+    ("host 10 dot zero dot 0 dot one two", "host [IP]"),
+    ("one nine nine nine dot one dot two", "one nine nine nine dot one dot two"),
     ("joe@еxаmple.com", "[EMAIL]"),
     ("call plus one two three four five six seven eight nine zero", "call [PHONE]"),
     ("card 4111 1111 1111 1111.", "card [CARD]."),
