@@ -123,6 +123,35 @@ def test_nearest_neighbours_recall(spark):
     assert hits / (20 * 16) > 0.9
 
 
+def graph_recall(spark, x, **settings):
+    """Share of each vector's 20 nearest that its list in the graph holds."""
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "node long, embedding array<double>")
+    near = {r["node"]: set(r["near"]) for r in neighbour_graph.build_graph(table, **settings).collect()}
+    apart = ((x[:, None] - x) ** 2).sum(2)
+    np.fill_diagonal(apart, np.inf)
+    return np.mean([len(near[i] & set(np.argsort(d)[:20].tolist())) / 20 for i, d in enumerate(apart)])
+
+
+def test_small_leaves_reach_the_same_recall(spark):
+    x = np.random.default_rng(5).standard_normal((2000, 8))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    assert graph_recall(spark, x, trees=2, leaf=30) > 0.9
+
+
+def test_search_goes_on_until_nothing_nearer_is_found(spark, monkeypatch):
+    def chain(nodes):
+        at = nodes.select("node", F.col("embedding")[1].alias("at"))
+        ahead = at.select(F.col("node").alias("next"), F.col("at").alias("to"))
+        return (at.join(ahead, (F.col("to") > F.col("at")) & (F.col("to") <= F.col("at") + 10))
+                .groupBy("node").agg(F.collect_list("next").alias("near")))
+
+    monkeypatch.setattr(neighbour_graph, "build_graph", chain)
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 61)],
+                                  "vec_id long, embedding array<double>")
+    got = neighbour_graph.search_nearest(table, table.where("vec_id = 1")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == list(range(60, 40, -1))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.link_near_duplicates(docs).isEmpty()
