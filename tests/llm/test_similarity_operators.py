@@ -129,13 +129,21 @@ def graph_recall(spark, x, **settings):
     near = {r["node"]: set(r["near"]) for r in neighbour_graph.build_graph(table, **settings).collect()}
     apart = ((x[:, None] - x) ** 2).sum(2)
     np.fill_diagonal(apart, np.inf)
-    return np.mean([len(near[i] & set(np.argsort(d)[:20].tolist())) / 20 for i, d in enumerate(apart)])
+    return np.mean([len(near.get(i, set()) & set(np.argsort(d)[:20].tolist())) / 20 for i, d in enumerate(apart)])
 
 
 def test_small_leaves_reach_the_same_recall(spark):
     x = np.random.default_rng(5).standard_normal((2000, 8))
     x /= np.linalg.norm(x, axis=1)[:, None]
-    assert graph_recall(spark, x, trees=2, leaf=30) > 0.9
+    assert graph_recall(spark, x, trees=2, leaf=30) > 0.97
+
+
+def test_near_vectors_of_a_large_leaf_stay_together(spark):
+    draw = np.random.default_rng(6)
+    crowd = draw.standard_normal(8) + draw.uniform(0, 1, (1500, 1)) * draw.standard_normal(8)
+    x = np.r_[crowd, 3 * draw.standard_normal((500, 8))]
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    assert graph_recall(spark, x, trees=1, leaf=50, settled=1.0) > 0.7
 
 
 def test_search_goes_on_until_nothing_nearer_is_found(spark, monkeypatch):
