@@ -13,9 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from loom.llm.batches import slices
 from loom.llm.text_words import mix, powers
@@ -131,14 +133,22 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str], carry: Sequence[str
                         *[F.col(f"print{i}").alias(texts[c]) for i, c in enumerate(columns)])
 
 
-def likeness(a: Column, b: Column, names: int = NAMES) -> Column:
+def shared_phrases(a: str, b: str, names: int = NAMES) -> float:
     """Estimated share (0 to 1) of phrases that the texts of two fingerprints have in common.
 
     The smallest names of both texts together are a fair sample of all their
     phrases; those in both fingerprints are shared.  Two empty texts are alike (1).
     """
-    one, other = (F.regexp_extract_all(c, F.lit(f".{{{DIGITS}}}"), 0) for c in (a, b))
-    sample = F.slice(F.array_sort(F.array_union(one, other)), 1, names)
-    shared = F.size(F.array_intersect(F.array_intersect(one, other), sample))
-    # of all phrases of both texts together, each shared one counts in both
-    return F.when(a == b, 1.0).otherwise(2 * shared / (F.size(sample) + shared))
+    if a == b:
+        return 1.0
+    one, other = ({p[i:i + DIGITS] for i in range(0, len(p), DIGITS)} for p in (a, b))
+    sample = sorted(one | other)[:names]
+    shared = len(one & other & set(sample))
+    # of the phrases of both texts, each shared one counts in both
+    return 2 * shared / (len(sample) + shared)
+
+
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """``shared_phrases`` of two fingerprint columns without nulls."""
+    return pd.Series([shared_phrases(x, y) for x, y in zip(a, b)], dtype=float)

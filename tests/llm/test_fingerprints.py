@@ -41,7 +41,7 @@ def pairs(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, other string").withColumn(
         "carried", F.lit("x"))
     found = add_fingerprints(table, {"text": "a", "other": "b"}, carry=("doc_id", "carried"))
-    return found.withColumn("near", likeness(F.col("a"), F.col("b")))
+    return found.withColumn("near", likeness("a", "b"))
 
 
 def test_likeness_follows_shared_text(pairs):
