@@ -2,16 +2,16 @@
 
 Tasks count pairs and triples of words in a trie of word ids whose leaves are
 hash tables.  A table that grows too large bursts in two at a word boundary; when
-a task holds too many phrases, its largest subtrees leave as sorted runs.  Runs
-of one first word meet in one partition, where Spark adds them up; the phrases of
+a task holds too many phrases, its largest subtrees leave as sorted runs.  The
+phrases of one first word meet in one part, where Spark adds them up; those of
 very frequent first words are dealt over several.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,12 @@ WORD = (1 << BITS) - 1
 NUMBERED = 1 << BITS - 1
 # phrases held by one table, and by all tables of a task
 TABLE, HELD = 100_000, 600_000
-# first words with more occurrences than this have their phrases dealt over several partitions
+# first words with more occurrences than this have their phrases dealt over several parts
 SPREAD, MOST_SPREAD = 1_000_000, 50_000
+# words of the corpus for each part that phrases are dealt to
+PART_WORDS = 50_000
+# of a language's phrases when they are ranked
+SHARES = 16
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + PIECE_ENDS,
                         b"abcdefghijklmnopqrstuvwxyz" + b"\n" * len(PIECE_ENDS))
@@ -123,29 +127,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(times)], names=["lang", "id", "word", "n"])
 
 
-def _run(lang: str, ids: np.ndarray, codes: np.ndarray, counts: np.ndarray,
-         spread: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    """A sorted run as one row per first word (and share, for frequent ones) with its phrases."""
-    first, second, third = (ids[codes >> s & WORD] for s in (2 * BITS, BITS, 0))
-    known, shares = spread
-    share = np.zeros(len(codes), np.int32)
-    if len(known):
-        place = np.minimum(np.searchsorted(known, first), len(known) - 1)
-        often = np.flatnonzero(known[place] == first)
-        share[often] = (mix(second[often] + mix(third[often])) % shares[place[often]]).astype(np.int32)
-        order = np.lexsort((share, codes >> 2 * BITS))
-        first, second, third, share, counts = (x[order] for x in (first, second, third, share, counts))
-    new = np.r_[True, (first[1:] != first[:-1]) | (share[1:] != share[:-1])]
-    at = np.flatnonzero(new)
-    bounds = pa.array(np.r_[at, len(first)].astype(np.int32))
-    lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (
-        second.view(np.int64), third.view(np.int64), counts.astype(np.int32))]
+class Parts(NamedTuple):
+    """Where phrases are added up: one of ``count`` parts, or several for the ``often`` first words."""
+
+    count: int
+    often: np.ndarray
+    shares: np.ndarray
+
+    def of(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        part = first.copy()
+        if len(self.often):
+            place = np.minimum(np.searchsorted(self.often, first), len(self.often) - 1)
+            at = np.flatnonzero(self.often[place] == first)
+            part[at] += mix(second[at] + mix(third[at])) % self.shares[place[at]]
+        return mix(part) % np.uint64(self.count)
+
+
+def _run(lang: str, ids: np.ndarray, codes: np.ndarray, counts: np.ndarray, parts: Parts) -> pa.RecordBatch:
+    """A sorted run as one row per part with its phrases."""
+    words = [ids[codes >> s & WORD] for s in (2 * BITS, BITS, 0)]
+    part = parts.of(*words)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+    bounds = pa.array(np.r_[at, len(part)].astype(np.int32))
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order]))
+             for x in (*(w.view(np.int64) for w in words), counts.astype(np.int32))]
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(at), pa.string()), pa.array(first[at].view(np.int64)),
-         pa.array(share[at]), *lists], names=["lang", "a", "share", "b", "c", "n"])
+        [pa.array([lang] * len(at), pa.string()), pa.array(part[at].view(np.int64)), *lists],
+        names=["lang", "part", "a", "b", "c", "n"])
 
 
-def _count_phrases(spread: tuple[np.ndarray, np.ndarray]):
+def _count_phrases(parts: Parts):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
 
@@ -153,7 +166,7 @@ def _count_phrases(spread: tuple[np.ndarray, np.ndarray]):
             for lang, trie in tries.items():
                 ids = np.array([0, *trie.number], np.uint64)
                 for codes, counts in trie.spill(most):
-                    yield _run(lang, ids, codes, counts, spread)
+                    yield _run(lang, ids, codes, counts, parts)
 
         for part, texts in slices(batches):
             words, piece = _folded_words(texts)
@@ -173,18 +186,19 @@ def _count_phrases(spread: tuple[np.ndarray, np.ndarray]):
     return count
 
 
-def _often(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of very frequent words in order, and the partitions that each one's phrases need.
+def _parts(words: DataFrame) -> Parts:
+    """Parts for the phrases of these words.
 
-    A word needs more than 1 / MOST_SPREAD of all occurrences to be listed, so
-    the list stays short at any size.
+    A first word needs more than 1 / MOST_SPREAD of all occurrences to be
+    listed, so the list stays short at any size.
     """
-    least = max(SPREAD, (words.agg(F.sum("n")).first()[0] or 0) // MOST_SPREAD)
+    total = words.agg(F.sum("n")).first()[0] or 0
+    least = max(SPREAD, total // MOST_SPREAD)
     found = words.where(F.col("n") > least).groupBy("id").agg(F.max("n").alias("n")).collect()
     shares = {r["id"]: -(-r["n"] // least) for r in found}
     ids = np.array(list(shares), np.int64).view(np.uint64)
     order = np.argsort(ids)
-    return ids[order], np.array(list(shares.values()), np.uint64)[order]
+    return Parts(total // PART_WORDS + 1, ids[order], np.array(list(shares.values()), np.uint64)[order])
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -216,13 +230,13 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 10, covered:
                        F.col(text_col).alias("text"))
     words = cut_lineage(rows.mapInArrow(_count_words, "lang string, id long, word string, n long")
                         .groupBy("lang", "id", "word").agg(F.sum("n").alias("n")))
-    runs = rows.mapInArrow(_count_phrases(_often(words)),
-                           "lang string, a long, share int, b array<long>, c array<long>, n array<int>")
+    runs = rows.mapInArrow(_count_phrases(_parts(words)), "lang string, part long, a array<long>, "
+                           "b array<long>, c array<long>, n array<int>")
     # one shuffle of compact runs; the sums below need no other
-    found = (runs.repartition("lang", "a", "share")
-             .select("lang", "a", "share", F.inline(F.arrays_zip("b", "c", "n")))
-             .groupBy("lang", "a", "share", "b", "c").agg(F.sum("n").alias("n")))
-    phrases = cut_lineage(found.where(F.col("n") >= min_count).drop("share"))
+    found = (runs.repartition("lang", "part")
+             .select("lang", "part", F.inline(F.arrays_zip("a", "b", "c", "n")))
+             .groupBy("lang", "part", "a", "b", "c").agg(F.sum("n").alias("n")))
+    phrases = cut_lineage(found.where(F.col("n") >= min_count).drop("part"))
 
     def named(side: str, key: str) -> DataFrame:
         return words.where(F.col("n") >= min_count).select(
@@ -250,9 +264,14 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 10, covered:
              .where(F.col("longer").isNull() | (F.col("longer") < covered * F.col("n")))
              .select("lang", "n", F.concat_ws(" ", "word_a", "word_b").alias("phrase"),
                      cut(1, "n_a", "n_b").alias("best")))
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("n"), "phrase")
+    order = [F.desc("best.score"), F.desc("n"), F.col("phrase")]
+    # the first of each share of a language before the first of all, so that no task ranks them all
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    ahead = (long.unionAll(short)
+             .withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order)))
+             .where(F.col("rank") <= top))
     total = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    return (long.unionAll(short).withColumn("rank", F.row_number().over(order))
+    return (ahead.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
             .where(F.col("rank") <= top).join(total, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"),
                     "best.l", "best.r", F.col("words").alias("n"), "best.score"))
