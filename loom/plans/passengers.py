@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loom.functions.columns import fold_case, seeded_uniform
 from loom.operators import metrics, profile, stats
+from loom.operators.bivariate import class_lines, class_shares
 from loom.operators.ordering import dense_codes, global_position, head_split
 from loom.session import output_dir
 from loom.sources.tables import check_schema, read_table
@@ -197,6 +198,32 @@ def passenger_downsample(spark: SparkSession, root: str, seed: int = SEED) -> Da
     return x.filter(keep).select("passenger_id", "survived")
 
 
+def passenger_upsample(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Every majority row once, and as many seeded draws with replacement from the minority."""
+    x = labelled(spark, root).select("passenger_id", "survived")
+    counts = {r["survived"]: r["count"] for r in x.groupBy("survived").count().collect()}
+    if len(counts) < 2:
+        return x
+    majority = min(counts, key=lambda c: (-counts[c], c))
+    (minority,) = counts.keys() - {majority}
+    placed = global_position(x.where(F.col("survived") == minority), ["passenger_id"], name="_p")
+    draws = (spark.range(counts[majority])
+             .select(F.floor(seeded_uniform(seed, "id") * counts[minority]).alias("_p")))
+    return (x.where(F.col("survived") == majority)
+            .unionAll(draws.join(placed, "_p").select("passenger_id", "survived")))
+
+
+def survival_by_fare_decile(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of survivors and victims in each decile of fare."""
+    return class_shares(labelled(spark, root), "fare", "survived").select(
+        "bin", "survived", "lo", "hi", "n", "share")
+
+
+def fare_age_line_by_survival(spark: SparkSession, root: str) -> DataFrame:
+    """The regression line of fare on age, for survivors and victims apart."""
+    return class_lines(labelled(spark, root), "age", "fare", "survived")
+
+
 # ---------------------------------------------------------------- classifier
 
 MODEL_NUMERIC = ["pclass", "age", "fare", "sibsp", "parch"]
