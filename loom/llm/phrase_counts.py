@@ -30,8 +30,9 @@ NUMBERED = 1 << BITS - 1
 TABLE, HELD = 100_000, 600_000
 # first words with more occurrences than this have their phrases dealt over several parts
 SPREAD, MOST_SPREAD = 1_000_000, 50_000
-# words of the corpus for each part that phrases are dealt to
-PART_WORDS = 50_000
+# that phrases are dealt to; a fixed number keeps the rows of a run in proportion to its phrases
+PARTS = 1 << 14
+SLICE = 500_000
 # of a language's phrases when they are ranked
 SHARES = 16
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -89,19 +90,23 @@ class PhraseTrie:
         self.tables.insert(i + 1, Counter({c: n for c, n in old.items() if c >= cut}))
         self.tables[i] = Counter({c: n for c, n in old.items() if c < cut})
 
-    def spill(self, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Give away the fullest tables, as sorted codes and counts, until ``most`` phrases are left."""
-        held = sum(map(len, self.tables))
+    def spill(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Give away the fullest tables until ``most`` phrases are left: sorted codes and their counts."""
+        held, gone = sum(map(len, self.tables)), []
         for i in sorted(range(len(self.tables)), key=lambda i: -len(self.tables[i])):
+            if held <= most:
+                break
+            held -= len(self.tables[i])
+            gone.append(i)
+        codes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in sorted(gone):  # a table's codes lie below those of the next
             table = self.tables[i]
-            if held <= most or not table:
-                return
-            codes = np.fromiter(table.keys(), np.int64, len(table))
-            counts = np.fromiter(table.values(), np.int64, len(table))
-            order = np.argsort(codes)
-            yield codes[order], counts[order]
-            held -= len(table)
+            code = np.fromiter(table.keys(), np.int64, len(table))
+            order = np.argsort(code)
+            codes.append(code[order])
+            counts.append(np.fromiter(table.values(), np.int64, len(table))[order])
             self.tables[i] = Counter()
+        return np.concatenate(codes), np.concatenate(counts)
 
 
 def _languages(part: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
@@ -113,7 +118,7 @@ def _languages(part: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts in slices(batches):
+    for part, texts in slices(batches, chars=SLICE):
         words, _ = _folded_words(texts)
         of_text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         for lang, rows in _languages(part):
@@ -128,9 +133,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Parts(NamedTuple):
-    """Where phrases are added up: one of ``count`` parts, or several for the ``often`` first words."""
+    """Where the phrases of a first word are added up: in one part, or several for ``often`` ones."""
 
-    count: int
     often: np.ndarray
     shares: np.ndarray
 
@@ -140,7 +144,7 @@ class Parts(NamedTuple):
             place = np.minimum(np.searchsorted(self.often, first), len(self.often) - 1)
             at = np.flatnonzero(self.often[place] == first)
             part[at] += mix(second[at] + mix(third[at])) % self.shares[place[at]]
-        return mix(part) % np.uint64(self.count)
+        return mix(part) % np.uint64(PARTS)
 
 
 def _run(lang: str, ids: np.ndarray, codes: np.ndarray, counts: np.ndarray, parts: Parts) -> pa.RecordBatch:
@@ -165,10 +169,11 @@ def _count_phrases(parts: Parts):
         def spilled(most: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
                 ids = np.array([0, *trie.number], np.uint64)
-                for codes, counts in trie.spill(most):
+                codes, counts = trie.spill(most)
+                if len(codes):
                     yield _run(lang, ids, codes, counts, parts)
 
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, chars=SLICE):
             words, piece = _folded_words(texts)
             of_text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
             for lang, rows in _languages(part):
@@ -198,7 +203,7 @@ def _parts(words: DataFrame) -> Parts:
     shares = {r["id"]: -(-r["n"] // least) for r in found}
     ids = np.array(list(shares), np.int64).view(np.uint64)
     order = np.argsort(ids)
-    return Parts(total // PART_WORDS + 1, ids[order], np.array(list(shares.values()), np.uint64)[order])
+    return Parts(ids[order], np.array(list(shares.values()), np.uint64)[order])
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:

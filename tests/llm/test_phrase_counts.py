@@ -76,9 +76,9 @@ def test_tables_burst_and_leave_whole(monkeypatch):
     assert len(trie.tables) > 3 and trie.lows == sorted(trie.lows)
     word = [0, *trie.number]
     for most in (200, 0):
-        for codes, counts in trie.spill(most):
-            assert (np.diff(codes) > 0).all()
-            for c, n in zip(codes.tolist(), counts.tolist()):
-                got[tuple(word[c >> s & phrase_counts.WORD] for s in (42, 21, 0))] += n
+        codes, counts = trie.spill(most)
+        assert (np.diff(codes) > 0).all()
+        for c, n in zip(codes.tolist(), counts.tolist()):
+            got[tuple(word[c >> s & phrase_counts.WORD] for s in (42, 21, 0))] += n
         assert sum(map(len, trie.tables)) <= most
     assert got == want
