@@ -24,14 +24,14 @@ from loom.session import cut_lineage
 
 BITS = 21  # of a word's number within one trie: three of them fit into a code
 WORD = (1 << BITS) - 1
-# words numbered before all tables of a task leave; as many more may come at once
-NUMBERED = 1 << BITS - 1
+# words numbered before all tables of a task leave; more may come at once, which BITS has room for
+NUMBERED = 1 << BITS - 2
 # phrases held by one table, and by all tables of a task
 TABLE, HELD = 100_000, 600_000
 # first words with more occurrences than this have their phrases dealt over several parts
 SPREAD, MOST_SPREAD = 1_000_000, 50_000
 # that phrases are dealt to; a fixed number keeps the rows of a run in proportion to its phrases
-PARTS = 1 << 14
+PARTS = 1 << 12
 SLICE = 500_000
 # of a language's phrases when they are ranked
 SHARES = 16
