@@ -32,8 +32,8 @@ class Model(NamedTuple):
 
 
 def _letters() -> np.ndarray:
-    """For every code point of the basic plane, whether it is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(2**16)), bool, 2**16)
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def ngram_counts(texts: list[str], letters: np.ndarray) -> Iterator[np.ndarray | None]:
@@ -54,8 +54,7 @@ def _counts_together(texts: list[str], letters: np.ndarray) -> Iterator[np.ndarr
     ends = np.cumsum([len(t) + 2 for t in lower])
     points = np.frombuffer("".join(f"  {t}" for t in lower).encode("utf-32-le", "surrogatepass")
                            + b" \0\0\0", "<u4")
-    # beyond the basic plane: letters of the two supplementary planes that hold scripts
-    is_letter = letters[np.minimum(points, 2**16 - 1)] | (points >= 2**16) & (points < 2**18)
+    is_letter = letters[points]
     points = np.where(is_letter, points, np.uint32(32))
     buckets = np.zeros((len(ORDERS), len(points)), np.int64)
     rolled = np.zeros(len(points), np.uint32)

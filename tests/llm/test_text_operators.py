@@ -143,6 +143,12 @@ def test_language_without_letters_or_labels(docs):
     assert sum(r["lang_pred"] == "und" and r["score"] == 0 for r in found) == 3
 
 
+def test_signs_beyond_the_basic_plane_are_no_letters():
+    texts = ["😀", "12 😀", "𝐚", "𠀀", "a"]
+    found = language_id.ngram_counts(texts, language_id._letters())
+    assert [c is not None for c in found] == [False, False, True, True, True]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0).withColumn("lang", F.lit("en"))
     assert language_id.predict_language(none, language_id.train_language_model(none)).isEmpty()
