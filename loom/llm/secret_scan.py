@@ -9,6 +9,7 @@ trigram is searched in every text.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import product
 from typing import NamedTuple
@@ -111,37 +112,68 @@ def trigram_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     """(text_key, kinds): the rules whose trigram query a text's postings meet."""
     names = sorted({t for q in queries.values() for s in q for t in s})
-    # one bit a trigram: a text's postings are intersected by testing its bits
-    bits = {t: 1 << i for i, t in enumerate(names)}
-    bit = F.create_map(*[x for t in names for x in (F.lit(t), F.lit(bits[t]).cast("long"))])
-    held = index.groupBy("text_key").agg(F.bit_or(bit[F.col("trigram")]).alias("held"))
-    met = [F.when(reduce(Column.__or__, [
-        F.col("held").bitwiseAND(F.lit(m := sum(bits[t] for t in s)).cast("long")) == m
-        for s in q]), F.lit(kind)) for kind, q in queries.items()]
+    # one bit a trigram, in as many longs as it takes: a text's postings are intersected by testing bits
+    words = [names[i:i + 63] for i in range(0, len(names), 63)]
+
+    def mask(word: list[str], wanted: Iterable[str]) -> Column:
+        return F.lit(sum(1 << i for i, t in enumerate(word) if t in wanted)).cast("long")
+
+    held = index.groupBy("text_key").agg(*[F.coalesce(F.bit_or(F.create_map(*[
+        x for t in word for x in (F.lit(t), mask(word, [t]))])[F.col("trigram")]), F.lit(0).cast("long"))
+        .alias(f"held_{w}") for w, word in enumerate(words)])
+
+    def holds(wanted: frozenset[str]) -> Column:
+        return reduce(Column.__and__, [
+            F.col(f"held_{w}").bitwiseAND(mask(word, wanted)) == mask(word, wanted)
+            for w, word in enumerate(words) if wanted & set(word)])
+
+    met = [F.when(reduce(Column.__or__, map(holds, q)), F.lit(kind)) for kind, q in queries.items()]
     return (held.select("text_key", F.array_compact(F.array(*met)).alias("kinds"))
             .where(F.size("kinds") > 0))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column, block: int = 128) -> Column:
+    """The sum of an array of longs up to each place.
+
+    Sums are built inside blocks and then moved by the blocks before them, as an
+    array is copied whenever one entry is added to it.
+    """
+    def grown(values: Column, amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.array(F.lit(0).cast("long")), lambda sums, v: F.concat(
+            sums, F.array(F.element_at(sums, -1) + amount(v))))
+
+    def moved(blocks: Column) -> Column:
+        before = F.slice(grown(blocks, lambda b: F.element_at(b, -1)), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, before, lambda b, at: F.transform(
+            F.slice(b, F.lit(2), F.size(b)), lambda v: v + at)))
+
+    return _bound(numbers, lambda all_: F.when(F.size(all_) > 0, _bound(F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(block)),
+        lambda at: grown(F.slice(all_, at, F.lit(block)), lambda v: v)), moved)
+    ).otherwise(F.array().cast("array<bigint>")))
+
+
 def _spans(rule: Rule) -> Column:
     """Places of a rule's matches: the lengths of matches and of the text between them add up."""
-    whole = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
-    held = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group))
-    between = F.split("text", rule.pattern, -1)
-    parts = F.arrays_zip(whole.alias("whole"), held.alias("held"), between.alias("between"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,length:int>>").alias("spans"))
-
-    def step(seen: Column, part: Column) -> Column:
-        first = seen["at"] + F.length(part["between"])
-        end = first + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(first.alias("start"), end.alias("end"),
-                        F.length(part["held"]).alias("length"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
-
-    spans = F.aggregate(parts, start, step, lambda seen: seen["spans"])
-    kept = F.filter(spans, lambda s: s["length"] >= rule.at_least)
+    whole = F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)), F.length)
+    held = F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)), F.length)
+    between = F.transform(F.split("text", rule.pattern, -1), F.length)
+
+    def placed(lengths: Column) -> Column:
+        # the text after the last match has no match of its own
+        steps = F.zip_with(lengths, F.slice(between, F.lit(1), F.size(lengths)),
+                           lambda match, gap: (match + gap).cast("long"))
+        return F.arrays_zip(_running_sums(steps).alias("end"), lengths.alias("whole"), held.alias("held"))
+
+    kept = F.filter(_bound(whole, placed), lambda s: s["held"] >= rule.at_least)
     return F.transform(kept, lambda s: F.struct(
-        s["start"], F.lit(RULES.index(rule)).alias("rule"), s["end"], F.lit(rule.kind).alias("kind")))
+        (s["end"] - s["whole"]).cast("int").alias("start"), F.lit(RULES.index(rule)).alias("rule"),
+        s["end"].cast("int").alias("end"), F.lit(rule.kind).alias("kind")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -121,6 +121,23 @@ def test_secrets_match_expressions(spark):
         (i, plain_secrets(t or "")) for i, t in rows)
 
 
+def test_secrets_of_a_text_with_very_many(spark):
+    """Made-up keys: places stay right across the blocks in which lengths are added up."""
+    text = " ".join(f"{i:020x}" for i in range(5000)) + " token=" + "Zz9" * 5
+    found, = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    spans = [(s["kind"], s["start"], s["end"]) for s in found["spans"]]
+    assert spans == [("hex", i * 21, i * 21 + 20) for i in range(5000)] + [
+        ("assign", 5000 * 21, len(text))]
+
+
+def test_postings_hold_more_trigrams_than_a_long_has_bits(spark):
+    names = [f"{i:03d}" for i in range(150)]
+    queries = {f"rule_{i}": frozenset([frozenset(names[i:i + 2])]) for i in range(149)}
+    index = spark.createDataFrame([(1, t) for t in names[60:65]] + [(2, names[140])], "text_key long, trigram string")
+    assert [(r[0], r[1]) for r in secret_scan.candidates(index, queries).collect()] == [
+        (1, [f"rule_{i}" for i in range(60, 64)])]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("AKIA[A-Z]+") == {frozenset({"aki", "kia"})}
     assert secret_scan.trigram_query("[0-9a-f]{16,}") == secret_scan.ALL
