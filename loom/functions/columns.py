@@ -7,6 +7,8 @@ code generation.  Regular expressions use Unicode classes (``\\p{L}``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +61,17 @@ def epoch_to_ntz(c: str | Column) -> Column:
     if name is None:
         raise TypeError("epoch_to_ntz takes a column name")
     return F.expr(f"timestampadd(SECOND, `{name}`, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+
+
+def grouped_codes(c: str | Column, groups: dict[str, Sequence]) -> Column:
+    """The name of the group that lists a value; the group with an empty list takes all others.
+
+    Nulls belong to the others too.  Exactly one list is empty, and no value is
+    in two lists.
+    """
+    rest = [name for name, codes in groups.items() if not codes]
+    listed = [code for codes in groups.values() for code in codes]
+    if len(rest) != 1 or len(listed) != len(set(listed)):
+        raise ValueError("one group must take the rest, and no value may be listed twice")
+    return F.coalesce(*[F.when(col(c).isin(*codes), F.lit(name)) for name, codes in groups.items() if codes],
+                      F.lit(rest[0]))

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.functions.columns import seeded_uniform
@@ -98,3 +98,16 @@ def local_effects(rows: DataFrame, key: str, features: dict[str, float],
                      (F.col("_slopes")[names.index(f)] / features[f] if f in names else F.lit(0.0)).alias("effect"))
             for f in features]
     return held.join(slopes, key).select(key, F.inline(F.array(*each)))
+
+
+def prediction_grid(model: Transformer, spark: SparkSession, features: Sequence[str], start: float = -1.0,
+                    steps: int = 300, per_unit: int = 100) -> DataFrame:
+    """``model`` applied to every point of a square grid over two features.
+
+    Points are numbered by ``i`` and ``j`` from 0; their features are ``start``
+    plus that many steps of 1 / ``per_unit``.
+    """
+    places = spark.range(steps * steps).select(F.floor(F.col("id") / steps).cast("int").alias("i"),
+                                               (F.col("id") % steps).cast("int").alias("j"))
+    return model.transform(places.select("i", "j", *[
+        (F.lit(start) + F.col(n) / per_unit).alias(f) for n, f in zip("ij", features)]))

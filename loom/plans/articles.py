@@ -20,7 +20,7 @@ from loom.functions.columns import TERM2, WORD, tokens
 from loom.operators import text as tx
 from loom.operators.ordering import global_position
 from loom.session import output_dir
-from loom.sources.tables import read_table
+from loom.sources.tables import read_csv, read_table, write_csv
 
 
 def normalised(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +54,15 @@ def article_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{out}/corpus")
 
 
+def article_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each article once as delimited text and return what those files give back."""
+    path = f"{out or output_dir(spark, 'article_csv_export')}/articles"
+    once = (read_table(spark, root, "articles").select("article_id", "text", "summary")
+            .dropDuplicates(["article_id"]))
+    write_csv(once, path)
+    return read_csv(spark, path, once.schema)
+
+
 def word_docs(spark: SparkSession, root: str) -> DataFrame:
     return corpus(spark, root).select("article_id", "clean_text", "summary",
                                       tokens("clean_text", WORD).alias("tokens"))

@@ -14,12 +14,15 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loom.functions.columns import grouped_codes
 from loom.operators import correlation, metrics, profile, stats
 from loom.operators.ordering import head_split
 from loom.session import output_dir
 from loom.sources.tables import check_schema, read_table
 
 SEED = 42
+# Dwelling classes whose prices are lowest and highest; 'mean' takes the others.
+CLASS_GROUPS = {"min": [30, 45, 180], "max": [60, 120], "mean": []}
 
 
 def houses(spark: SparkSession, root: str) -> DataFrame:
@@ -327,3 +330,13 @@ FROM t
 # DuckDB statement of house_describe: the per-column statement for every column but id.
 HOUSE_DESCRIBE_SQL = "\nUNION ALL\n".join(DESCRIBE_COLUMN_SQL.format(c=c).strip()
                                          for c in CORRELATION_COLUMNS)
+
+
+def house_class_groups(spark: SparkSession, root: str,
+                       groups: dict[str, list[int]] = CLASS_GROUPS) -> DataFrame:
+    """Each house's dwelling class and the group of classes it belongs to.
+
+    ``groups`` maps group names to class codes; the one with an empty list
+    takes every code that no other lists.
+    """
+    return houses(spark, root).select("id", "ms_sub_class", grouped_codes("ms_sub_class", groups).alias("group"))

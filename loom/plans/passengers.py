@@ -219,6 +219,14 @@ def survival_by_fare_decile(spark: SparkSession, root: str) -> DataFrame:
         "bin", "survived", "lo", "hi", "n", "share")
 
 
+def survivors_by_deck_class(spark: SparkSession, root: str) -> DataFrame:
+    """Survivors per cabin deck, one column per class; null where nobody had that deck and class."""
+    deck = F.when(F.col("cabin") != "", F.substring("cabin", 1, 1)).otherwise("missing")
+    wide = (labelled(spark, root).groupBy(deck.alias("deck")).pivot("pclass", [1, 2, 3])
+            .agg(F.sum((F.col("survived") == 1).cast("long"))))
+    return wide.withColumnsRenamed({str(c): f"class_{c}" for c in (1, 2, 3)})
+
+
 def fare_age_line_by_survival(spark: SparkSession, root: str) -> DataFrame:
     """The regression line of fare on age, for survivors and victims apart."""
     return class_lines(labelled(spark, root), "age", "fare", "survived")

@@ -8,9 +8,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from loom.operators.pixels import keypoints, mutual_matches, resized, smoothed
-from loom.plans.images import detection_dataset_job, grey_levels, valid_images
+from loom.plans.images import (detection_dataset_job, fetches, first_fetches, grey_levels, product_box,
+                               valid_images, validity)
 from loom.session import output_dir
 
 BOX_ELEMENTS = ("size/width", "size/height", "size/depth", "object/bndbox/xmin", "object/bndbox/ymin",
@@ -116,3 +118,23 @@ def annotation_readback(spark: SparkSession, root: str, out: str | None = None)
     good = F.col("broken").isNull() & F.expr("try_cast(product_id AS long) is not null")
     records.where(~good).write.parquet(f"{out}/unreadable")
     return annotation_elements(records.where(good))
+
+
+@F.pandas_udf(BinaryType())
+def _cut(width: pd.Series, channels: pd.Series, pixels: pd.Series, xmin: pd.Series, ymin: pd.Series,
+         xmax: pd.Series, ymax: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(p, np.uint8).reshape(-1, w, c)[b:d, a:z].tobytes() for w, c, p, a, b, z, d
+                      in zip(width, channels, pixels, xmin, ymin, xmax, ymax)], dtype=object)
+
+
+def crop_boxes(photos: DataFrame) -> DataFrame:
+    """Adds ``crop``, the pixels with xmin <= x < xmax and ymin <= y < ymax, row by row; empty for empty boxes."""
+    return photos.withColumn("crop", _cut("width", "channels", "pixels", "xmin", "ymin", "xmax", "ymax"))
+
+
+def photo_box_crops(spark: SparkSession, root: str) -> DataFrame:
+    """The pixels inside the annotated box of each product's kept photo; broken photos are left out."""
+    kept = validity(first_fetches(fetches(spark, root).where("status = 'ok'"))).where("valid")
+    return crop_boxes(kept.select("*", *product_box())).select(
+        "product_id", (F.col("ymax") - F.col("ymin")).alias("height"),
+        (F.col("xmax") - F.col("xmin")).alias("width"), "channels", F.col("crop").alias("pixels"))

@@ -8,7 +8,10 @@ file does not match.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _D, _S, _TS, _B = (T.LongType(), T.IntegerType(), T.DoubleType(),
@@ -110,16 +113,25 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header; quotes escaped so text round-trips."""
-    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("quoteAll", True).csv(path))
+# Nulls are empty cells and empty strings are quoted ones; all other text stays as it is.
+_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write a table as delimited text with a header, so that ``read_csv`` gives back the same values."""
+    df.write.options(**_CSV, sep=sep, emptyValue='""').csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              sep: str = ",") -> DataFrame:
-    """Read delimited files with a header; multi-line quoted cells allowed."""
-    reader = (spark.read.option("header", True).option("sep", sep)
-              .option("multiLine", True).option("escape", '"'))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    """Read delimited files with a header; quoted cells may hold line breaks.
+
+    Spark takes an empty string for a null, so quoted empty cells are read as a
+    word drawn anew for each reader, and only then become empty strings.
+    """
+    empty = uuid4().hex
+    reader = spark.read.options(**_CSV, sep=sep, multiLine=True, emptyValue=empty)
+    found = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
+    return found.select(*[F.when(found[c] == empty, "").otherwise(found[c]).alias(c) if t == "string" else found[c]
+                          for c, t in found.dtypes])
