@@ -147,7 +147,7 @@ def test_near_vectors_of_a_large_leaf_stay_together(spark):
 
 
 def test_search_goes_on_until_nothing_nearer_is_found(spark, monkeypatch):
-    def chain(nodes):
+    def chain(nodes, leaf):
         at = nodes.select("node", F.col("embedding")[1].alias("at"))
         ahead = at.select(F.col("node").alias("next"), F.col("at").alias("to"))
         return (at.join(ahead, (F.col("to") > F.col("at")) & (F.col("to") <= F.col("at") + 10))
@@ -160,6 +160,16 @@ def test_search_goes_on_until_nothing_nearer_is_found(spark, monkeypatch):
     assert [r["vec_id"] for r in got] == list(range(60, 40, -1))
 
 
+def test_search_of_many_dimensions_does_not_rest_on_its_leaves(spark):
+    x = np.random.default_rng(9).standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = neighbour_graph.search_nearest(table, table.where("vec_id % 100 = 0"), leaf=50).collect()
+    near = np.argsort(-(x[::100] @ x.T), 1)[:, 1:21]
+    true = {(q * 100, int(n)) for q, row in enumerate(near) for n in row}
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in got}) / len(true) > 0.95
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.link_near_duplicates(docs).isEmpty()
