@@ -1,6 +1,6 @@
 """Streaming jobs: daily store units from till rows, and agent-action deduplication.
 
-Both read their table as a Structured Streaming file source, one file per
+Both read their table as a Structured Streaming file source, whole files per
 micro-batch, and keep exactly-once results across restarts:
 
 * Exact repeats are dropped by ``dropDuplicates`` whose state lives in the
