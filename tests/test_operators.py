@@ -436,3 +436,9 @@ def test_exact_quantiles_equal_numpy_with_a_hot_value(spark):
         assert got[k] == pytest.approx(list(np.percentile(vals, [100 * p for p in probs])))
     whole = exact_quantiles(df, [], "x", [0.5]).first()["q"][0]
     assert whole == pytest.approx(np.median([x for _, x in rows if x is not None]))
+
+
+def test_markup_is_cleaned_a_few_texts_at_a_time(spark, capsys):
+    spark.range(3).select(text.clean_markup_udf(F.col("id").cast("string"))).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
