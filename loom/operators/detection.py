@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loom.operators.ordering import global_cumsum, global_position
+from loom.session import cut_lineage
 
 BOX = ["xmin", "ymin", "xmax", "ymax"]
 
@@ -62,20 +63,23 @@ def mean_average_precision(truth: DataFrame, detections: DataFrame,
     (image_id, label, score, xmin, ymin, xmax, ymax).  Returns (label,
     annotations, detections, ap, map); map repeats on every row.
     """
-    det = global_position(detections, ["image_id", "label", F.col("score").desc(), *BOX],
+    # Every ordering repeats its input's expressions once per bucket bound, so each
+    # starts from stored rows; otherwise the plan outgrows the driver.
+    det = global_position(cut_lineage(detections), ["image_id", "label", F.col("score").desc(), *BOX],
                           name="det_id")
     # Fresh column identities: both inputs may come from one table.
     det = det.select(F.col("image_id").alias("image_id"), F.col("label").alias("label"),
                      F.col("score").alias("score"),
                      *[F.col(c).cast("double").alias(c) for c in BOX], "det_id")
+    det = cut_lineage(det)
     gt = truth.select(F.col("image_id").alias("image_id"), F.col("label").alias("label"),
                       *[F.col(c).cast("double").alias(c) for c in BOX])
     flags = det.groupBy("image_id", "label").cogroup(gt.groupBy("image_id", "label")) \
                .applyInPandas(_match(threshold), "det_id long, tp int")
-    scored = det.select("det_id", "label", "score").join(flags, "det_id")
+    scored = cut_lineage(det.select("det_id", "label", "score").join(flags, "det_id"))
     run = global_cumsum(scored.withColumn("one", F.lit(1)),
                         [F.col("score").desc(), "det_id"], ["tp", "one"], keys=["label"])
-    run = run.withColumn("precision", F.col("tp_cum") / F.col("one_cum"))
+    run = cut_lineage(run.withColumn("precision", F.col("tp_cum") / F.col("one_cum")))
     env = global_cumsum(run, [F.col("score").asc(), F.col("det_id").desc()], ["precision"],
                         keys=["label"], suffix="_env", how="max")
     npos = gt.groupBy("label").agg(F.count("*").alias("annotations"))
@@ -86,5 +90,6 @@ def mean_average_precision(truth: DataFrame, detections: DataFrame,
                .select("label", "annotations",
                        F.coalesce("detections", F.lit(0)).alias("detections"),
                        (F.coalesce("_s", F.lit(0.0)) / F.col("annotations")).alias("ap")))
+    per = cut_lineage(per)
     mean = per.agg(F.avg("ap")).first()[0]
     return per.withColumn("map", F.lit(mean).cast("double"))

@@ -391,6 +391,16 @@ def test_mean_average_precision_equals_voc_loop(spark):
     assert got[0]["map"] == pytest.approx(sum(want.values()) / len(want))
 
 
+def test_mean_average_precision_returns_a_short_plan(spark, capsys):
+    from loom.operators.detection import mean_average_precision
+    truth = spark.createDataFrame([(1, "a", 0, 0, 9, 9)], "image_id long, label string, xmin int, ymin int, "
+                                                         "xmax int, ymax int")
+    found = mean_average_precision(truth, truth.withColumn("score", F.lit(0.5)))
+    assert [r["ap"] for r in found.collect()] == [1.0]
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_entity_frequency_counts_each_article_once(spark):
     # A made-up tagger: words from a fixed list, typed by the list.
     known = {"Paris": "PLACE", "Ada": "PERSON"}
