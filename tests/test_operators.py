@@ -452,3 +452,10 @@ def test_markup_is_cleaned_a_few_texts_at_a_time(spark, capsys):
     spark.range(3).select(text.clean_markup_udf(F.col("id").cast("string"))).explain()
     plan = capsys.readouterr().out
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_best_columns_orders_ties_by_id_and_skips_infinite_costs():
+    from loom.operators.neighbours import best_columns
+    cost = np.array([[1.0, 0.0, 1.0, 1.0], [np.inf, np.inf, 2.0, np.inf]])
+    rows, cols = best_columns(cost, np.array([9, 8, 7, 6]), 2)
+    assert list(zip(rows, cols)) == [(0, 1), (0, 3), (1, 2)]
