@@ -353,10 +353,11 @@ def _signature_scorer(tags: list[str], chunk: list, k: int):
     films (in id order) must be looked at.
     """
     import numpy as np
-    import pandas as pd
+    import pyarrow as pa
 
     index = {t: i for i, t in enumerate(tags)}
     n_feat = len(tags) + 1
+    chunk = sorted(chunk)
     sig_ids = np.array([c[0] for c in chunk], dtype=np.int64)
     sizes = np.array([c[3] for c in chunk], dtype=np.int64)
     flat, starts = [], []
@@ -368,39 +369,41 @@ def _signature_scorer(tags: list[str], chunk: list, k: int):
         flat.append(n_feat)             # a zero column, so every signature has an entry
     flat = np.array(flat, dtype=np.int64)
     starts = np.array(starts, dtype=np.int64)
-    where = {s: i for i, s in enumerate(sig_ids.tolist())}
     batch = max(1, 4_000_000 // max(len(flat), 1))
 
-    def score(frames):
-        for pdf in frames:
-            for lo in range(0, len(pdf), batch):
-                part = pdf.iloc[lo:lo + batch]
-                prof = np.zeros((len(part), n_feat + 1))
-                for i, feats in enumerate(part["profile"]):
-                    for e in feats:
-                        prof[i, e["fi"]] = e["w"]
-                scores = np.add.reduceat(prof[:, flat], starts, axis=1) if len(flat) else \
-                    np.zeros((len(part), 0))
-                out = []
-                for i, (uid, seen) in enumerate(zip(part["user_id"], part["seen"])):
-                    h = np.zeros(len(sig_ids), dtype=np.int64)
-                    for e in seen:
-                        j = where.get(e["sig_id"])
-                        if j is not None:
-                            h[j] = e["h"]
-                    s = np.round(scores[i], 12)
+    def entries(lists, *fields):
+        """The row number and the fields of every list entry."""
+        found = lists.flatten()
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        return rows, *[found.field(f).to_numpy(zero_copy_only=False) for f in fields]
+
+    def score(batches):
+        for users in batches if len(sig_ids) else ():
+            for lo in range(0, users.num_rows, batch):
+                part = users.slice(lo, batch)
+                prof = np.zeros((part.num_rows, n_feat + 1))
+                rows, feature, weight = entries(part["profile"], "fi", "w")
+                prof[rows, feature] = weight
+                scores = np.round(np.add.reduceat(prof[:, flat], starts, axis=1), 12)
+                rows, sig, count = entries(part["seen"], "sig_id", "h")
+                at = np.minimum(np.searchsorted(sig_ids, sig), len(sig_ids) - 1)
+                here = sig_ids[at] == sig
+                seen = np.zeros(scores.shape, dtype=np.int64)
+                seen[rows[here], at[here]] = count[here]
+                user, sel = [], []
+                for i, (s, h) in enumerate(zip(scores, seen)):
                     order = np.argsort(-s, kind="stable")
                     ss, unseen = s[order], (sizes - h)[order]
                     new_group = np.r_[True, ss[1:] != ss[:-1]]
                     group = np.cumsum(new_group) - 1
                     before = np.r_[0, np.cumsum(unseen)][np.flatnonzero(new_group)][group]
-                    keep = (before < k) & (unseen > 0)
-                    sel = order[keep]
-                    if len(sel):
-                        out.append(pd.DataFrame({"user_id": uid, "sig_id": sig_ids[sel],
-                                                 "score": s[sel], "need": k + h[sel]}))
-                if out:
-                    yield pd.concat(out, ignore_index=True)
+                    sel.append(order[(before < k) & (unseen > 0)])
+                    user.append(np.full(len(sel[-1]), i))
+                user, sel = np.concatenate(user), np.concatenate(sel)
+                yield pa.RecordBatch.from_arrays(
+                    [part["user_id"].take(pa.array(user)), pa.array(sig_ids[sel]),
+                     pa.array(scores[user, sel]), pa.array(k + seen[user, sel])],
+                    names=["user_id", "sig_id", "score", "need"])
     return score
 
 
@@ -449,7 +452,7 @@ def content_recommendations(spark: SparkSession, root: str, k: int = 5,
     schema = "user_id long, sig_id long, score double, need long"
     cand = None
     for chunk in chunks:
-        part = users.mapInPandas(_signature_scorer(tags, chunk, k), schema)
+        part = users.mapInArrow(_signature_scorer(tags, chunk, k), schema)
         cand = part if cand is None else cand.unionByName(part)
     picks = cand.select("user_id", "sig_id", "score",
                         F.explode(F.sequence(F.lit(1).cast("long"), "need")).alias("sig_rank"))
