@@ -459,3 +459,16 @@ def test_best_columns_orders_ties_by_id_and_skips_infinite_costs():
     cost = np.array([[1.0, 0.0, 1.0, 1.0], [np.inf, np.inf, 2.0, np.inf]])
     rows, cols = best_columns(cost, np.array([9, 8, 7, 6]), 2)
     assert list(zip(rows, cols)) == [(0, 1), (0, 3), (1, 2)]
+
+
+def test_sparse_scores_equal_the_dense_product(monkeypatch):
+    monkeypatch.setattr(text, "PRODUCTS", 50)
+    r = np.random.default_rng(3)
+    a, b = (r.random((n, 40)) * (r.random((n, 40)) < np.linspace(0.02, 0.9, 40)) for n in (30, 50))
+
+    def entries(m):
+        row, term = np.nonzero(m)
+        return len(m), row, term * 7, m[row, term]
+
+    assert np.allclose(text._tile_scores(entries(a), entries(b)), a @ b.T)
+    assert not text._tile_scores(entries(a), entries(0 * b)).any()
