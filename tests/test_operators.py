@@ -344,6 +344,19 @@ def test_blocked_top_k_dot_equals_brute_force(spark):
     assert got == want
 
 
+def test_best_products_stop_early_and_equal_brute_force():
+    from loom.operators.neighbours import best_products
+    rng = np.random.default_rng(5)
+    u, v = np.round(rng.normal(size=(40, 4)), 1), np.round(rng.normal(size=(200, 4)), 1)
+    uid, iid, known = rng.permutation(100)[:40], rng.permutation(500)[:200], rng.random((40, 200)) < 0.9
+    got = list(zip(*(x.tolist() for x in best_products(uid, u, iid, v, np.nonzero(known), 5, width=16))))
+    scores, want = np.round(u @ v.T, 12), []
+    for i in range(40):
+        best = sorted((-scores[i, j], iid[j]) for j in np.flatnonzero(~known[i]))[:5]
+        want += [(uid[i], item, pytest.approx(-cost)) for cost, item in best]
+    assert got == want
+
+
 def _voc_ap(truth, dets, thr=0.5):
     from loom.operators.detection import box_iou
     aps = {}
