@@ -10,13 +10,13 @@ sums, and adaptive execution splits skewed join partitions.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.functions.columns import WORD, epoch_to_ntz, tokens
 from loom.operators.neighbours import top_k_dot
 from loom.operators.ordering import global_position
-from loom.session import output_dir
+from loom.session import cut_lineage, output_dir
 from loom.sources.tables import read_table
 
 PLACEHOLDER = "(no genres listed)"
@@ -201,15 +201,36 @@ def cosine_self_join(vectors: DataFrame, key: str, threshold: float) -> DataFram
                .filter(F.col("score") >= threshold - 1e-12)
 
 
+def best_matches(vectors: DataFrame, key: str, threshold: float) -> DataFrame:
+    """(key, match_id, score): each key's most similar other key by cosine, ties to the smaller key.
+
+    ``vectors`` holds (key, token, w).  Keys with equal vectors are one group,
+    named by its smallest key, and only groups are compared with each other.
+    """
+    entries = F.array_sort(F.collect_list(F.struct("token", "w")))
+    keyed = vectors.filter(F.col(key).isNotNull()).groupBy(key).agg(entries.alias("_v"))
+    keyed = cut_lineage(keyed.join(keyed.groupBy("_v").agg(F.min(key).alias("_g")), "_v").select(key, "_g"))
+    head = F.col(key) == F.col("_g")
+    second = keyed.filter(~head).groupBy("_g").agg(F.min(key).alias("_second"))
+    pairs = cosine_self_join(vectors.join(keyed.filter(head).select(key), key), key, threshold)
+
+    def option(score: Column, match: Column) -> Column:
+        return F.struct((-score).alias("cost"), match.alias("match"))
+
+    near = pairs.groupBy(F.col("a").alias("_g")).agg(F.min(option(F.col("score"), F.col("b"))).alias("_near"))
+    own = F.when(~head, F.col("_g")).otherwise(F.col("_second"))
+    best = F.least("_near", F.when(own.isNotNull(), option(F.lit(1.0), own)))
+    return (keyed.join(second, "_g", "left").join(near, "_g", "left").select(key, best.alias("_best"))
+                 .filter(F.col("_best").isNotNull())
+                 .select(key, F.col("_best.match").alias("match_id"), (-F.col("_best.cost")).alias("score")))
+
+
 def title_fuzzy_lookup(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """Most similar other film name by cosine of token counts, at or above the threshold."""
     c = movie_catalog_parse(spark, root)
     toks = c.select("movie_id", F.explode(tokens("name", WORD)).alias("token"))
-    vec = toks.groupBy("movie_id", "token").agg(F.count("*").cast("double").alias("w"))
-    pairs = cosine_self_join(vec, "movie_id", threshold)
-    w = Window.partitionBy("a").orderBy(F.col("score").desc(), F.col("b"))
-    return (pairs.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-                 .select(F.col("a").alias("movie_id"), F.col("b").alias("match_id"), "score"))
+    vec = cut_lineage(toks.groupBy("movie_id", "token").agg(F.count("*").cast("double").alias("w")))
+    return best_matches(vec, "movie_id", threshold)
 
 
 def rating_factors(cur: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:

@@ -357,6 +357,23 @@ def test_best_products_stop_early_and_equal_brute_force():
     assert got == want
 
 
+def test_equal_names_are_compared_once(spark, monkeypatch):
+    names = ["red river"] * 30 + ["river red", "red", "blue sky", "sky", "green"]
+    vec = spark.createDataFrame([(i, t, 1.0) for i, n in enumerate(names) for t in n.split()],
+                                "id long, token string, w double")
+    compared, join = [], movies.cosine_self_join
+
+    def counted(vectors, key, threshold):
+        compared.append(vectors.select(key).distinct().count())
+        return join(vectors, key, threshold)
+
+    monkeypatch.setattr(movies, "cosine_self_join", counted)
+    got = {r["id"]: (r["match_id"], r["score"]) for r in movies.best_matches(vec, "id", 0.7).collect()}
+    near = pytest.approx(0.5 ** 0.5)
+    assert got == {0: (1, 1.0), **{i: (0, 1.0) for i in range(1, 31)}, 31: (0, near), 32: (33, near), 33: (32, near)}
+    assert compared == [5]
+
+
 def _voc_ap(truth, dets, thr=0.5):
     from loom.operators.detection import box_iou
     aps = {}
